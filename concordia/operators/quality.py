@@ -214,7 +214,7 @@ def profile_dataset(sources: list[tuple[SourceSpec, DataFrame]], dictionary: Dat
         F.when(empty, F.lit(0.0)).otherwise(score_from(raw_ded, rounded=False)).alias("_u_score"),
         *[raw_ded[k].alias(f"_u_{k}") for k in ("missing", "duplicates", "unresolved_country", "conversion")],
         "rows",
-        "missing",
+        F.col("missing").alias("missing_cells"),
         "non_numeric",
         "labels",
         "resolved",

@@ -250,7 +250,7 @@ class Harmonization:
                 F.sum(reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in CANONICAL_COLUMNS])), F.lit(0)
             ).alias("missing_after"),
         )
-        before = self.profiles.agg(F.sum("missing").alias("missing_before"))
+        before = self.profiles.agg(F.sum("missing_cells").alias("missing_before"))
         cross = self.cross_conflicts.agg(F.count(F.lit(1)).alias("cross_conflicts"))
         dup = self.duplicate_conflicts.agg(F.count(F.lit(1)).alias("duplicate_conflicts"))
         events = self.lineage_counts.agg(F.sum("events").alias("lineage_events"))
