@@ -18,6 +18,8 @@ from ..config import CANONICAL_COLUMNS, VALUE_COLUMNS, Ranges, Thresholds
 from ..functions import nan_to_null, plain_number_value, round2
 
 CHECK_SCHEMA = "position int, code string, passed boolean, actual double, limit double"
+# Order of the range rules in the gate.
+RANGE_COLUMNS = ("gdp", "population", "life_expectancy", "year")
 
 
 def _missing(df: DataFrame, c: str) -> Column:
@@ -74,7 +76,7 @@ def validation_checks(
     for c in CANONICAL_COLUMNS:
         if c in has:
             row_terms[f"miss_{c}"] = _missing(table, c).cast("int")
-    for c in VALUE_COLUMNS:
+    for c in RANGE_COLUMNS:
         if c in has:
             lo, hi = ranges.bounds(c)
             row_terms[f"bad_{c}"] = _outside(_as_number(table, c), lo, hi).cast("int")
@@ -131,7 +133,7 @@ def validation_checks(
         if c in has:
             numeric = isinstance(table.schema[c].dataType, T.NumericType)
             checks.append(check(f"DTYPE_{c.upper()}", F.lit(numeric)))
-    for c in VALUE_COLUMNS:
+    for c in RANGE_COLUMNS:
         if c in has:
             bad = F.col(f"bad_{c}")
             checks.append(check(f"RANGE_{c.upper()}", bad == 0, bad, 0))

@@ -30,7 +30,10 @@ class SourceSpec:
     order: str = "row_index"
 
     def extras(self, df: DataFrame) -> list[str]:
-        used = {self.key, self.order, *self.roles.values()}
+        """Raw columns that are neither key, role nor order; names of cleaned columns are left out."""
+        from ..config import CANONICAL_COLUMNS
+
+        used = {self.key, self.order, *self.roles.values(), *CANONICAL_COLUMNS}
         return [c for c in df.columns if c not in used]
 
     def raw_columns(self, df: DataFrame) -> list[str]:
