@@ -125,6 +125,13 @@ class Harmonization:
         coded = attach_codes(self.combined, self.aliases)
         return canonical_select(coded, with_row=False).orderBy(*[F.asc_nulls_last(k) for k in self.keys])
 
+    def pin(self) -> Harmonization:
+        """Checkpoint the canonical table so that the gate, sinks and reports all read the same rows."""
+        from ..session import materialize
+
+        self.__dict__["canonical"] = materialize(self.canonical)
+        return self
+
     def merge_presence(self) -> DataFrame:
         return merge_presence(self.reduced, self.names, list(self.keys))
 
