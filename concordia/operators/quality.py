@@ -62,7 +62,7 @@ def _stack_columns(spec: SourceSpec, raw: DataFrame, tokens=NULL_TOKENS) -> Data
     return raw.select(F.lit(spec.name).alias("source_dataset"), F.inline(F.array(*cells)))
 
 
-def profile_columns(sources: list[tuple[SourceSpec, DataFrame]], approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def profile_columns(sources: list[tuple[SourceSpec, DataFrame]], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per source and raw column: type, missing and distinct counts, numeric min, max and mean.
 
     ``unique_count`` counts distinct non-missing values plus one when any cell

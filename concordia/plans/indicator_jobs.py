@@ -333,7 +333,7 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Column profiles with HyperLogLog distinct counts (relative error about 2%)."""
+    """Column profiles with HyperLogLog distinct counts (standard error 1%, so within 5% with margin)."""
     return _profile_columns(read_indicator_sources(spark, folder), approximate=True).drop("column_pos", "data_type")
 
 
@@ -443,5 +443,9 @@ def lineage_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row summary of the standard harmonization run."""
-    return harmonization(spark, folder).summary()
+    """One-row summary of the standard harmonization run.
+
+    Its duplicate-conflict count is that of the ``duplicate_conflicts`` job,
+    which reports the health survey's repeated keys.
+    """
+    return harmonization(spark, folder).summary(duplicate_conflict_sources=("health_survey",))
