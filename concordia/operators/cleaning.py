@@ -13,67 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_SETTINGS, METRIC_COLUMNS, Settings
-from ..functions import extract_number, extract_year, nan_to_null, null_tokens_to_null, within
+from ..functions import extract_number, nan_to_null, null_tokens_to_null, within
+from ..functions.years import with_year
 from ..sources.tables import SourceSpec
 from .entities import resolve_column
 
-FLAG_SUFFIXES = ("raw", "number", "conversion_error", "range_violation", "imputed")
-
 
 def _is_text(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, T.StringType)
 
 
-def _metric(df: DataFrame, raw: str | None, lo, hi, tokens) -> dict[str, Column]:
-    """Raw text, parsed number, flags and kept value of one metric role."""
-    if raw is None:
-        null = F.lit(None)
-        return {
-            "cell": null.cast("string"),
-            "raw": null.cast("string"),
-            "number": null.cast("double"),
-            "conversion_error": F.lit(False),
-            "range_violation": F.lit(False),
-            "value": null.cast("double"),
-        }
-    if _is_text(df, raw):
-        text = null_tokens_to_null(F.col(raw), tokens)
-        number = extract_number(text)
-        conversion = text.isNotNull() & number.isNull()
-        raw_text = F.col(raw)
-    else:
-        number = nan_to_null(F.col(raw).cast("double"))
-        conversion = F.lit(False)
-        raw_text = F.lit(None).cast("string")
-    ok = within(number, lo, hi)
-    return {
-        "cell": F.col(raw).cast("string"),
-        "raw": raw_text,
-        "number": number,
-        "conversion_error": conversion,
-        "range_violation": F.coalesce(~ok, F.lit(False)),
-        "value": F.when(ok, number),
-    }
-
-
-def _year(df: DataFrame, raw: str | None, tokens) -> dict[str, Column]:
-    if raw is None:
-        null = F.lit(None).cast("string")
-        return {"cell": null, "raw": null, "value": F.lit(None).cast("bigint"), "normalized": F.lit(False)}
-    if _is_text(df, raw):
-        text = null_tokens_to_null(F.col(raw), tokens)
-        year = extract_year(text)
-        return {"cell": F.col(raw), "raw": F.col(raw), "value": year, "normalized": year.isNotNull()}
-    number = nan_to_null(F.col(raw).cast("double"))
-    year = F.when(number == F.floor(number), number.cast("bigint"))
-    cell = F.col(raw).cast("string")
-    return {"cell": cell, "raw": F.lit(None).cast("string"), "value": year, "normalized": F.lit(False)}
-
-
 def clean_rows(
     spec: SourceSpec,
     raw: DataFrame,
-    dictionary: DataFrame,
+    dictionary: DataFrame | None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Clean every row of one source, keeping all rows (no dedup).
@@ -84,18 +37,23 @@ def clean_rows(
     (parsed, before the range check), ``m_conversion_error``,
     ``m_range_violation``, ``m_imputed``; ``year_cell, year_raw,
     year_normalized, year_imputed``; then the source's extra columns.
+
+    The work runs in stacked projections (cell text, parsed value, flags) so
+    each regular expression is evaluated once per cell. Without a
+    ``dictionary`` the labels are not resolved and the country columns are NULL.
     """
     tokens = settings.null_tokens
     extras = spec.extras(raw)
+    roles = {m: spec.roles.get(m) for m in (*METRIC_COLUMNS, "year")}
     base = raw.select(
         F.lit(spec.name).alias("source"),
         F.lit(spec.priority).alias("priority"),
         F.col(spec.order).cast("bigint").alias("row_index"),
         (F.col(spec.key).cast("string") if spec.key else F.lit(None).cast("string")).alias("raw_key"),
-        *[F.col(c) for c in {*spec.roles.values()}],
-        *[F.col(c) for c in extras if c not in spec.roles.values()],
+        *[F.col(c) for c in dict.fromkeys(v for v in roles.values() if v)],
+        *[F.col(c) for c in extras],
     )
-    if spec.key:
+    if spec.key and dictionary is not None:
         resolved = resolve_column(base, "raw_key", dictionary, tokens)
     else:
         resolved = base.select(
@@ -108,23 +66,57 @@ def clean_rows(
             F.lit(False).alias("changed"),
         )
 
-    cols: dict[str, Column] = {}
+    # Stage 1: the raw cell as text and, for text cells, the text without null tokens.
+    stage1 = []
+    for m, column in roles.items():
+        if column is None:
+            stage1 += [F.lit(None).cast("string").alias(f"{m}_cell"), F.lit(None).cast("string").alias(f"{m}_raw"),
+                       F.lit(None).cast("string").alias(f"_{m}_text")]
+        elif _is_text(resolved, column):
+            stage1 += [F.col(column).alias(f"{m}_cell"), F.col(column).alias(f"{m}_raw"),
+                       null_tokens_to_null(F.col(column), tokens).alias(f"_{m}_text")]
+        else:
+            stage1 += [F.col(column).cast("string").alias(f"{m}_cell"), F.lit(None).cast("string").alias(f"{m}_raw"),
+                       F.lit(None).cast("string").alias(f"_{m}_text")]
+    keep = ["source", "priority", "row_index", "raw_key", "country_name", "iso_alpha2", "iso_alpha3",
+            "entity", "resolved", "changed", *extras]
+    numeric_raw = [c for m, c in roles.items() if c is not None and not _is_text(resolved, c)]
+    s1 = resolved.select(*keep, *dict.fromkeys(numeric_raw), *stage1)
+
+    # Stage 2: parsed numbers and the year.
+    stage2 = []
+    for m in METRIC_COLUMNS:
+        column = roles[m]
+        if column is None:
+            number = F.lit(None).cast("double")
+        elif _is_text(resolved, column):
+            number = extract_number(F.col(f"_{m}_text"))
+        else:
+            number = nan_to_null(F.col(column).cast("double"))
+        stage2.append(number.alias(f"{m}_number"))
+    s2 = s1.select("*", *stage2)
+    year_col = roles["year"]
+    if year_col is None:
+        s2 = s2.withColumn("year", F.lit(None).cast("bigint"))
+    elif _is_text(resolved, year_col):
+        s2 = with_year(s2, F.col("_year_text"), "year")
+    else:
+        n = nan_to_null(F.col(year_col).cast("double"))
+        s2 = s2.withColumn("year", F.when(n == F.floor(n), n.cast("bigint")))
+
+    # Stage 3: range checks, flags and kept values from the parsed columns.
+    stage3 = []
     for m in METRIC_COLUMNS:
         lo, hi = settings.ranges.bounds(m)
-        parts = _metric(resolved, spec.roles.get(m), lo, hi, tokens)
-        cols[m] = parts["value"]
-        cols[f"{m}_cell"] = parts["cell"]
-        cols[f"{m}_raw"] = parts["raw"]
-        cols[f"{m}_number"] = parts["number"]
-        cols[f"{m}_conversion_error"] = parts["conversion_error"]
-        cols[f"{m}_range_violation"] = parts["range_violation"]
-    y = _year(resolved, spec.roles.get("year"), tokens)
-    cols["year"] = y["value"]
-    cols["year_cell"] = y["cell"]
-    cols["year_raw"] = y["raw"]
-    cols["year_normalized"] = y["normalized"]
-
-    out = resolved.select(
+        number = F.col(f"{m}_number")
+        ok = within(number, lo, hi)
+        stage3 += [
+            F.when(ok, number).alias(m),
+            (F.col(f"_{m}_text").isNotNull() & number.isNull()).alias(f"{m}_conversion_error"),
+            F.coalesce(~ok, F.lit(False)).alias(f"{m}_range_violation"),
+        ]
+    year_text = year_col is not None and _is_text(resolved, year_col)
+    out = s2.select(
         "source",
         "priority",
         "row_index",
@@ -135,7 +127,12 @@ def clean_rows(
         "entity",
         "resolved",
         "changed",
-        *[v.alias(k) for k, v in cols.items()],
+        *stage3,
+        *[F.col(f"{m}_{k}") for m in METRIC_COLUMNS for k in ("cell", "raw", "number")],
+        "year",
+        "year_cell",
+        "year_raw",
+        (F.col("year").isNotNull() if year_text else F.lit(False)).alias("year_normalized"),
         *extras,
     )
     return impute(out, spec, settings)

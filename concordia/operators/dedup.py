@@ -74,8 +74,12 @@ def reduce_by_key(
     return rows.groupBy(*group, *keys).agg(*aggs)
 
 
-def attach_codes(reduced: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add ``iso_alpha2`` and ``iso_alpha3`` of each row's entity (broadcast of the fixed-size alias table)."""
+def attach_codes(reduced: DataFrame, aliases: DataFrame, small: bool | None = None) -> DataFrame:
+    """Add ``iso_alpha2`` and ``iso_alpha3`` of each row's entity.
+
+    The entity table is broadcast when its row count is within the checked
+    bound; ``small`` passes an already made check.
+    """
     codes = aliases.select(
         F.col("position").alias("entity"),
         F.when(F.upper("iso_alpha2") != "", F.upper("iso_alpha2")).alias("iso_alpha2"),
@@ -83,7 +87,9 @@ def attach_codes(reduced: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     from .entities import MAX_BROADCAST_LABELS
 
-    if codes.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS:
+    if small is None:
+        small = codes.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS
+    if small:
         codes = F.broadcast(codes)
     return reduced.join(codes, "entity", "left")
 

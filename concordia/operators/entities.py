@@ -96,14 +96,16 @@ def resolve_column(df: DataFrame, raw: str, dictionary: DataFrame, null_tokens=N
     Adds ``country_name, iso_alpha2, iso_alpha3, entity, resolved, changed``.
     A NULL or null-token label gives ``''`` with NULL codes; a miss keeps the
     upper-cased normalized label. ``changed`` is true when the label resolved
-    and its raw text differs from the canonical name.
+    and its raw text differs from the canonical name. ``dictionary`` is either
+    the alias dictionary or its prepared ``lookup_side``.
     """
     from ..config import NULL_TOKENS
 
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     cell = null_tokens_to_null(F.col(raw).cast("string"), tokens)
     keyed = df.withColumn("_cell", cell).withColumn("_label", normalize_label(F.col("_cell")))
-    joined = keyed.join(lookup_side(dictionary), "_label", "left")
+    side = dictionary if "_label" in dictionary.columns else lookup_side(dictionary)
+    joined = keyed.join(side, "_label", "left")
     hit = F.col("_canonical").isNotNull()
     name = F.when(F.col("_cell").isNull(), F.lit("")).when(hit, F.col("_canonical")).otherwise(F.upper("_label"))
     return joined.select(

@@ -79,10 +79,23 @@ class Harmonization:
     def dictionary(self) -> DataFrame:
         return alias_dictionary(self.aliases)
 
+    @cached_property
+    def lookup(self) -> DataFrame:
+        """The dictionary as the small side of the label join, size-checked once per run."""
+        from ..operators.entities import lookup_side
+
+        return lookup_side(self.dictionary)
+
+    @cached_property
+    def codes_are_small(self) -> bool:
+        from ..operators.entities import MAX_BROADCAST_LABELS
+
+        return self.aliases.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS
+
     @cached_property
     def cleaned(self) -> dict[str, DataFrame]:
         """Cleaned rows per source name (every row, before dedup)."""
-        return {spec.name: clean_rows(spec, raw, self.dictionary, self.settings) for spec, raw in self.sources}
+        return {spec.name: clean_rows(spec, raw, self.lookup, self.settings) for spec, raw in self.sources}
 
     def spec(self, name: str) -> SourceSpec:
         return next(s for s, _ in self.sources if s.name == name)
@@ -122,9 +135,24 @@ class Harmonization:
     @cached_property
     def canonical(self) -> DataFrame:
         """The harmonized table: the seven canonical columns, one row per key, ordered by key."""
-        coded = attach_codes(self.combined, self.aliases)
+        coded = attach_codes(self.combined, self.aliases, self.codes_are_small)
         return canonical_select(coded, with_row=False).orderBy(*[F.asc_nulls_last(k) for k in self.keys])
 
+    def pin_sources(self) -> Harmonization:
+        """Checkpoint every source's cleaned rows once, for runs that derive many outputs from them.
+
+        Without it each output re-runs the row cleaning (the regular
+        expressions and the label join); with it they all read the cleaned
+        rows from the shared checkpoint folder.
+        """
+        from ..session import materialize
+
+        self.__dict__["cleaned"] = {name: materialize(df) for name, df in self.cleaned.items()}
+        for derived in ("stacked", "reduced", "combined", "canonical", "cross_conflicts", "duplicate_conflicts",
+                        "conflict_log", "lineage_counts", "input_events", "score_after", "validation"):
+            self.__dict__.pop(derived, None)
+        return self
+
     def pin(self) -> Harmonization:
         """Checkpoint the canonical table so that the gate, sinks and reports all read the same rows."""
         from ..session import materialize
@@ -213,7 +241,7 @@ class Harmonization:
     # -- quality and validation -------------------------------------------
     @cached_property
     def profiles(self) -> DataFrame:
-        return profile_dataset(self.sources, self.dictionary, self.settings.null_tokens)
+        return profile_dataset(self.sources, self.lookup, self.settings.null_tokens)
 
     @cached_property
     def score_before(self) -> DataFrame:

@@ -91,8 +91,7 @@ def _cleaned(spark, folder, spec, settings=DEFAULT_SETTINGS) -> DataFrame:
 
 def _cleaned_no_lookup(spark, folder, spec, settings=DEFAULT_SETTINGS) -> DataFrame:
     """Cleaning of value columns only, for jobs that do not need country resolution."""
-    empty_aliases = aliases_table(spark, folder).limit(0)
-    return clean_rows(spec, read_table(spark, folder, spec.name), ent.alias_dictionary(empty_aliases), settings)
+    return clean_rows(spec, read_table(spark, folder, spec.name), None, settings)
 
 
 def extract_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,7 +422,7 @@ def quality_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-number scores before and after, then each after-deduction."""
-    return harmonization(spark, folder).quality_comparison()
+    return harmonization(spark, folder).pin_sources().quality_comparison()
 
 
 def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,12 +433,12 @@ def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
 # -- lineage and summary ------------------------------------------------------
 def lineage_log(spark: SparkSession, folder: str) -> DataFrame:
     """Cell-level log of every transformation of every source."""
-    return harmonization(spark, folder).lineage()
+    return harmonization(spark, folder).pin_sources().lineage()
 
 
 def lineage_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lineage events per transformation type."""
-    return harmonization(spark, folder).lineage_counts
+    return harmonization(spark, folder).pin_sources().lineage_counts
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,4 +447,4 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     Its duplicate-conflict count is that of the ``duplicate_conflicts`` job,
     which reports the health survey's repeated keys.
     """
-    return harmonization(spark, folder).summary(duplicate_conflict_sources=("health_survey",))
+    return harmonization(spark, folder).pin_sources().summary(duplicate_conflict_sources=("health_survey",))

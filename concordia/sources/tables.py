@@ -13,6 +13,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
+
+    A table stored as one small file with one row group is read by one task;
+    spreading it lets the row-level cleaning use every core. Large inputs
+    already have many splits and are left as they are, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class SourceSpec:
     """How one raw source maps onto the canonical schema.
@@ -55,4 +68,4 @@ INDICATOR_SOURCES = (ECON_EXPORT, HEALTH_SURVEY, REGISTRY_FEED)
 
 def read_indicator_sources(spark: SparkSession, folder: str, specs=INDICATOR_SOURCES) -> list[tuple[SourceSpec, DataFrame]]:
     """The raw indicator exports with their specs, in priority order."""
-    return [(spec, read_table(spark, folder, spec.name)) for spec in sorted(specs, key=lambda s: s.priority)]
+    return [(spec, spread(read_table(spark, folder, spec.name))) for spec in sorted(specs, key=lambda s: s.priority)]
