@@ -41,6 +41,14 @@ def _numeric_value(df: DataFrame, column: str, tokens=NULL_TOKENS) -> Column:
     return F.lit(None).cast("double")
 
 
+def _distinct_value(df: DataFrame, column: str) -> Column:
+    """Text form used to count distinct values; floats add 0.0 so that -0.0 and 0.0 are one value."""
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -55,7 +63,7 @@ def _stack_columns(spec: SourceSpec, raw: DataFrame, tokens=NULL_TOKENS) -> Data
                 F.lit(pos).alias("column_pos"),
                 F.lit(raw.schema[c].dataType.simpleString()).alias("data_type"),
                 is_missing(raw, c, tokens).alias("missing"),
-                F.col(c).cast("string").alias("value"),
+                _distinct_value(raw, c).alias("value"),
                 _numeric_value(raw, c, tokens).alias("number"),
             )
         )
@@ -105,9 +113,9 @@ def profile_columns(sources: list[tuple[SourceSpec, DataFrame]], approximate: bo
     )
 
 
-def source_counts(spec: SourceSpec, raw: DataFrame, dictionary: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+def source_counts(spec: SourceSpec, raw: DataFrame, dictionary: DataFrame | None, tokens=NULL_TOKENS) -> DataFrame:
     """One row of raw counts for a source: rows, columns, missing cells, non-numeric cells,
-    non-missing labels and resolved labels."""
+    non-missing labels and resolved labels (0 without a ``dictionary``)."""
     cols = spec.raw_columns(raw)
     missing = reduce(lambda a, b: a + b, [is_missing(raw, c, tokens).cast("int") for c in cols], F.lit(0))
     nn_terms = []
@@ -124,7 +132,7 @@ def source_counts(spec: SourceSpec, raw: DataFrame, dictionary: DataFrame, token
         (~is_missing(raw, spec.key, tokens)).alias("_labelled") if spec.key else F.lit(False).alias("_labelled"),
         (F.col(spec.key).cast("string") if spec.key else F.lit(None).cast("string")).alias("_raw_key"),
     )
-    if spec.key:
+    if spec.key and dictionary is not None:
         base = resolve_column(base, "_raw_key", dictionary, tokens)
     else:
         base = base.withColumn("resolved", F.lit(False))

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, Settings
-from ..functions import normalize_label, null_tokens_to_null
+from ..functions import normalize_label
 from ..operators import entities as ent
 from ..operators.cleaning import canonical_select, clean_rows
-from ..operators.dedup import dedup_columns, exact_duplicates, exact_survivors, reduce_by_key
+from ..operators.dedup import attach_codes, dedup_columns, exact_duplicates, reduce_by_key
 from ..operators.ordering import with_position
 from ..operators.quality import is_missing, profile_columns as _profile_columns
-from ..operators.quality import profile_dataset as _profile_dataset
 from ..operators.quality import raw_duplicate_rows, source_counts
 from ..sources.tables import ECON_EXPORT, HEALTH_SURVEY, INDICATOR_SOURCES, REGISTRY_FEED, read_indicator_sources, read_table
 from .harmonize import Harmonization
@@ -213,9 +212,7 @@ def merge_first_non_null(spark: SparkSession, folder: str) -> DataFrame:
     h = _one_source(spark, folder, HEALTH_SURVEY)
     survivors = h.survivors("health_survey")
     reduced = reduce_by_key(survivors, ["country_name"], values=["year", "life_expectancy"])
-    from ..operators.dedup import attach_codes
-
-    return attach_codes(reduced, h.aliases).select(
+    return attach_codes(reduced, h.aliases, h.codes_are_small).select(
         "country_name", "iso_alpha2", "iso_alpha3", "year", "life_expectancy", F.col("rows").cast("bigint").alias("rows_merged")
     )
 
@@ -224,9 +221,7 @@ def keep_first_row(spark: SparkSession, folder: str) -> DataFrame:
     """health_survey reduced to one row per country by keeping its first row whole."""
     h = _one_source(spark, folder, HEALTH_SURVEY)
     reduced = reduce_by_key(h.cleaned["health_survey"], ["country_name"], policy="keep_first_row", values=["year", "life_expectancy"])
-    from ..operators.dedup import attach_codes
-
-    return attach_codes(reduced, h.aliases).select(
+    return attach_codes(reduced, h.aliases, h.codes_are_small).select(
         "country_name", F.col("first_row").alias("row_index"), "iso_alpha2", "iso_alpha3", "year", "life_expectancy"
     )
 
@@ -338,8 +333,7 @@ def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells of each raw source and their share of all its cells."""
-    dictionary = ent.alias_dictionary(aliases_table(spark, folder).limit(0))
-    frames = [source_counts(spec, raw, dictionary) for spec, raw in read_indicator_sources(spark, folder)]
+    frames = [source_counts(spec, raw, None) for spec, raw in read_indicator_sources(spark, folder)]
     counts = reduce(lambda a, b: a.unionByName(b), frames)
     return counts.select(
         "source_dataset",
@@ -381,8 +375,7 @@ def resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def non_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Non-missing text and timestamp cells that are not plain numbers, per source."""
-    dictionary = ent.alias_dictionary(aliases_table(spark, folder).limit(0))
-    frames = [source_counts(spec, raw, dictionary) for spec, raw in read_indicator_sources(spark, folder)]
+    frames = [source_counts(spec, raw, None) for spec, raw in read_indicator_sources(spark, folder)]
     counts = reduce(lambda a, b: a.unionByName(b), frames)
     return counts.select(
         "source_dataset",
@@ -448,3 +441,27 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     which reports the health survey's repeated keys.
     """
     return harmonization(spark, folder).pin_sources().summary(duplicate_conflict_sources=("health_survey",))
+
+
+def source_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and value field: keys the source holds and values it supplied to the harmonized table.
+
+    A value is supplied by the highest-priority source holding one, so this
+    shows how much each export actually drives the output, field by field.
+    """
+    h = harmonization(spark, folder)
+    names = F.create_map(*[x for p, n in sorted(h.names.items()) for x in (F.lit(p), F.lit(n))])
+    held = h.reduced.groupBy("priority").agg(F.count(F.lit(1)).alias("keys_held")).select(
+        F.element_at(names, F.col("priority")).alias("source"),
+        "keys_held",
+        F.explode(F.array(*[F.lit(c) for c in h.values])).alias("field"),
+    )
+    supplied = h.combined.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"{c}_source").alias("source")) for c in h.values]))
+    ).groupBy("field", "source").agg(F.count(F.lit(1)).alias("values_supplied"))
+    return held.join(F.broadcast(supplied), ["field", "source"], "left").select(
+        "source",
+        "field",
+        F.col("keys_held").cast("bigint").alias("keys_held"),
+        F.coalesce("values_supplied", F.lit(0)).cast("bigint").alias("values_supplied"),
+    )
