@@ -116,9 +116,13 @@ def _conditions(spec: SourceSpec) -> list[tuple[str, Column, Column]]:
     return out
 
 
-def row_events(spec: SourceSpec, cleaned: DataFrame) -> DataFrame:
-    """Every row-level event of one cleaned source (all rows, before dedup)."""
-    conds = _conditions(spec)
+def row_events(spec: SourceSpec, cleaned: DataFrame, types: tuple[str, ...] | None = None) -> DataFrame:
+    """Row-level events of one cleaned source (all rows, before dedup), optionally only of ``types``.
+
+    Only the requested event types are generated, so a caller that does not
+    need the rows-times-columns schema-mapping events never produces them.
+    """
+    conds = [c for c in _conditions(spec) if types is None or c[0] in types]
     if not conds:
         return cleaned.sparkSession.createDataFrame([], EVENT_SCHEMA)
     events = F.array_compact(F.array(*[F.when(c, e) for _, c, e in conds]))

@@ -202,10 +202,10 @@ class Harmonization:
         return dup.unionByName(cross)
 
     # -- lineage ----------------------------------------------------------
-    def lineage(self, include_duplicates: bool = True) -> DataFrame:
-        """Cell-level log of every source's transformations."""
-        frames = [row_events(self.spec(n), df) for n, df in self.cleaned.items()]
-        if include_duplicates:
+    def lineage(self, types: tuple[str, ...] | None = None) -> DataFrame:
+        """Cell-level log of every source's transformations, optionally only of the given event types."""
+        frames = [row_events(self.spec(n), df, types) for n, df in self.cleaned.items()]
+        if types is None or "DUPLICATE_RESOLUTION" in types:
             for name in self.cleaned:
                 conf = self.duplicate_conflicts.filter(F.col("source") == name)
                 frames.append(duplicate_events(name, self.removed_copies(name), conf))
