@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import ROLE_CANDIDATES, ROLE_ORDER
-from ..functions import is_plain_number
+from ..config import KEY_NUMBER_PATTERN, ROLE_CANDIDATES, ROLE_ORDER
 
 
 def _first_position(headers: Column, predicate) -> Column:
@@ -65,7 +64,7 @@ def infer_key_column(cells: DataFrame, files: DataFrame, min_distinct_share: flo
     wanted = cells.join(files.select("file_id"), "file_id", "left_semi")
     per_column = wanted.groupBy("file_id", "column_pos", "column_name").agg(
         F.count_distinct("value").alias("distinct_values"),
-        F.max(F.col("value").isNotNull() & ~is_plain_number(F.col("value"))).alias("texty"),
+        F.max(F.col("value").isNotNull() & ~F.col("value").rlike(KEY_NUMBER_PATTERN)).alias("texty"),
     )
     scored = per_column.join(files.select("file_id", "row_count"), "file_id")
     qualifying = scored.filter(

@@ -41,7 +41,7 @@ hc AS (
                CASE WHEN regexp_full_match(h.y, '[0-9]{8}') THEN year(try_strptime(h.y, '%Y%m%d')) END,
                CASE WHEN regexp_full_match(lower(h.y), '(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) [0-9]{4}') THEN CAST(right(h.y, 4) AS INTEGER) END,
                TRY_CAST(nullif(regexp_extract(h.y, '(?:^|[^0-9])((?:19|20)[0-9]{2})(?:[^0-9]|$)', 1), '') AS INTEGER),
-               CASE WHEN regexp_full_match(replace(h.y, ',', ''), '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*')
+               CASE WHEN regexp_full_match(replace(h.y, ',', ''), '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*')
                          AND TRY_CAST(trim(replace(h.y, ',', '')) AS DOUBLE) BETWEEN 1900 AND 2100
                          AND TRY_CAST(trim(replace(h.y, ',', '')) AS DOUBLE) = floor(TRY_CAST(trim(replace(h.y, ',', '')) AS DOUBLE))
                     THEN CAST(TRY_CAST(trim(replace(h.y, ',', '')) AS DOUBLE) AS INTEGER) END

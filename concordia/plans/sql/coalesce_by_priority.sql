@@ -48,7 +48,7 @@ health AS (
                CASE WHEN regexp_full_match(y, '[0-9]{8}') THEN year(try_strptime(y, '%Y%m%d')) END,
                CASE WHEN regexp_full_match(lower(y), '(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) [0-9]{4}') THEN CAST(right(y, 4) AS INTEGER) END,
                TRY_CAST(nullif(regexp_extract(y, '(?:^|[^0-9])((?:19|20)[0-9]{2})(?:[^0-9]|$)', 1), '') AS INTEGER),
-               CASE WHEN regexp_full_match(replace(y, ',', ''), '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*')
+               CASE WHEN regexp_full_match(replace(y, ',', ''), '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*')
                          AND TRY_CAST(trim(replace(y, ',', '')) AS DOUBLE) BETWEEN 1900 AND 2100
                          AND TRY_CAST(trim(replace(y, ',', '')) AS DOUBLE) = floor(TRY_CAST(trim(replace(y, ',', '')) AS DOUBLE))
                     THEN CAST(TRY_CAST(trim(replace(y, ',', '')) AS DOUBLE) AS INTEGER) END

@@ -28,15 +28,15 @@ codes AS (
 raw_counts AS (
     SELECT 'econ_export' AS source_dataset, 0 AS priority, count(*) AS rows, 6 AS columns,
            sum(CAST(country_label IS NULL OR country_label IN (SELECT t FROM tokens) AS INTEGER) + CAST(gdp_2023 IS NULL OR isnan(gdp_2023) AS INTEGER) + CAST(population_mn IS NULL OR isnan(population_mn) AS INTEGER) + CAST(series_code IS NULL OR series_code IN (SELECT t FROM tokens) AS INTEGER) + CAST(region_note IS NULL OR region_note IN (SELECT t FROM tokens) AS INTEGER) + CAST(last_updated IS NULL AS INTEGER)) AS missing,
-           sum(CAST(NOT (country_label IS NULL OR country_label IN (SELECT t FROM tokens)) AND NOT regexp_full_match(country_label, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (series_code IS NULL OR series_code IN (SELECT t FROM tokens)) AND NOT regexp_full_match(series_code, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (region_note IS NULL OR region_note IN (SELECT t FROM tokens)) AND NOT regexp_full_match(region_note, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(last_updated IS NOT NULL AS INTEGER)) AS non_numeric
+           sum(CAST(NOT (country_label IS NULL OR country_label IN (SELECT t FROM tokens)) AND NOT regexp_full_match(country_label, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (series_code IS NULL OR series_code IN (SELECT t FROM tokens)) AND NOT regexp_full_match(series_code, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (region_note IS NULL OR region_note IN (SELECT t FROM tokens)) AND NOT regexp_full_match(region_note, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(last_updated IS NOT NULL AS INTEGER)) AS non_numeric
     FROM econ_export
     UNION ALL SELECT 'health_survey', 1, count(*), 5,
            sum(CAST(nation IS NULL OR nation IN (SELECT t FROM tokens) AS INTEGER) + CAST(year_text IS NULL OR year_text IN (SELECT t FROM tokens) AS INTEGER) + CAST(life_expectancy_text IS NULL OR life_expectancy_text IN (SELECT t FROM tokens) AS INTEGER) + CAST(survey_wave IS NULL OR survey_wave IN (SELECT t FROM tokens) AS INTEGER) + CAST(comment_text IS NULL OR comment_text IN (SELECT t FROM tokens) AS INTEGER)),
-           sum(CAST(NOT (nation IS NULL OR nation IN (SELECT t FROM tokens)) AND NOT regexp_full_match(nation, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (year_text IS NULL OR year_text IN (SELECT t FROM tokens)) AND NOT regexp_full_match(year_text, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (life_expectancy_text IS NULL OR life_expectancy_text IN (SELECT t FROM tokens)) AND NOT regexp_full_match(life_expectancy_text, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (survey_wave IS NULL OR survey_wave IN (SELECT t FROM tokens)) AND NOT regexp_full_match(survey_wave, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (comment_text IS NULL OR comment_text IN (SELECT t FROM tokens)) AND NOT regexp_full_match(comment_text, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER))
+           sum(CAST(NOT (nation IS NULL OR nation IN (SELECT t FROM tokens)) AND NOT regexp_full_match(nation, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (year_text IS NULL OR year_text IN (SELECT t FROM tokens)) AND NOT regexp_full_match(year_text, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (life_expectancy_text IS NULL OR life_expectancy_text IN (SELECT t FROM tokens)) AND NOT regexp_full_match(life_expectancy_text, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (survey_wave IS NULL OR survey_wave IN (SELECT t FROM tokens)) AND NOT regexp_full_match(survey_wave, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (comment_text IS NULL OR comment_text IN (SELECT t FROM tokens)) AND NOT regexp_full_match(comment_text, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER))
     FROM health_survey
     UNION ALL SELECT 'registry_feed', 2, count(*), 6,
            sum(CAST(country IS NULL OR country IN (SELECT t FROM tokens) AS INTEGER) + CAST(gdp_usd IS NULL OR gdp_usd IN (SELECT t FROM tokens) AS INTEGER) + CAST(pop IS NULL OR pop IN (SELECT t FROM tokens) AS INTEGER) + CAST(report_year IS NULL AS INTEGER) + CAST(life_exp IS NULL OR isnan(life_exp) AS INTEGER) + CAST(trade_destination IS NULL OR trade_destination IN (SELECT t FROM tokens) AS INTEGER)),
-           sum(CAST(NOT (country IS NULL OR country IN (SELECT t FROM tokens)) AND NOT regexp_full_match(country, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (gdp_usd IS NULL OR gdp_usd IN (SELECT t FROM tokens)) AND NOT regexp_full_match(gdp_usd, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (pop IS NULL OR pop IN (SELECT t FROM tokens)) AND NOT regexp_full_match(pop, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (trade_destination IS NULL OR trade_destination IN (SELECT t FROM tokens)) AND NOT regexp_full_match(trade_destination, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*') AS INTEGER))
+           sum(CAST(NOT (country IS NULL OR country IN (SELECT t FROM tokens)) AND NOT regexp_full_match(country, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (gdp_usd IS NULL OR gdp_usd IN (SELECT t FROM tokens)) AND NOT regexp_full_match(gdp_usd, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (pop IS NULL OR pop IN (SELECT t FROM tokens)) AND NOT regexp_full_match(pop, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER) + CAST(NOT (trade_destination IS NULL OR trade_destination IN (SELECT t FROM tokens)) AND NOT regexp_full_match(trade_destination, '\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*') AS INTEGER))
     FROM registry_feed
 ),
 keyv AS (

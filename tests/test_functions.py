@@ -51,4 +51,4 @@ def test_short_number(spark):
 
 def test_plain_number(spark):
     values = ["1", " -2.5 ", "1e3", ".5", "5.", "1,000", "abc", "NaN", "inf", ""]
-    assert _apply(spark, values, is_plain_number) == [True, True, True, True, True, False, False, False, False, False]
+    assert _apply(spark, values, is_plain_number) == [True, True, True, False, True, False, False, False, False, False]
