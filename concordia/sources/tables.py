@@ -20,8 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     spreading it lets the row-level cleaning use every core. Large inputs
     already have many splits and are left as they are, so no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (such as Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
