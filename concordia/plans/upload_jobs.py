@@ -64,11 +64,11 @@ def source_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFram
 def write_intake(parsed: DataFrame, out: str) -> dict[str, str]:
     """Write parsed cells of usable files, the quarantine of unusable ones and the manifest under ``out``."""
     paths = {name: os.path.join(out, name) for name in ("cells", "quarantine", "manifest")}
-    uploads.upload_cells(parsed).write.mode("overwrite").partitionBy().parquet(paths["cells"])
+    uploads.upload_cells(parsed).write.mode("errorifexists").parquet(paths["cells"])
     parsed.filter(F.col("status") == "error").select("file_id", "file_name", "uploaded_at", "reason").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(paths["quarantine"])
-    uploads.manifest(parsed).write.mode("overwrite").parquet(paths["manifest"])
+    uploads.manifest(parsed).write.mode("errorifexists").parquet(paths["manifest"])
     return paths
 
 

@@ -1,35 +1,55 @@
 """Continuous intake of uploaded files with Structured Streaming.
 
 The upload table's folder is read as a file stream; each micro-batch is parsed
-exactly like the batch intake and written with ``foreachBatch`` into folders
-named by the batch id, replaced as a whole when a batch is replayed. Together
-with the stream checkpoint (the committed offsets) this makes every manifest
-row and every parsed cell land exactly once across stops and restarts. Files
-that arrive late, with an older ``uploaded_at``, are simply taken in: the
-manifest has one row per file and keeps no time-based state.
+exactly like the batch intake and written with ``foreachBatch``. A batch writes
+its cells, quarantine and manifest into a fresh attempt folder and then a
+commit marker naming that attempt; readers only see committed attempts, and a
+replayed batch whose marker exists is skipped. Together with the stream
+checkpoint (the committed offsets) every manifest row and parsed cell lands
+exactly once across stops and restarts, and nothing written earlier is ever
+removed. Files that arrive late, with an older ``uploaded_at``, are simply
+taken in: the manifest has one row per file and keeps no time-based state.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.uploads import manifest, parse_uploads, upload_cells
 
 UPLOAD_SCHEMA = "file_id bigint, workspace_id bigint, file_name string, uploaded_at timestamp, content binary"
+OUTPUTS = ("cells", "quarantine", "manifest")
+
+
+def _committed(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.json(os.path.join(out, "_commits"))
+    except AnalysisException:
+        return None
 
 
 def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Parse one micro-batch of uploads and write cells, quarantine and manifest for that batch."""
+    """Parse one micro-batch of uploads and write its outputs once, then mark the batch committed."""
+    spark = batch.sparkSession
+    marker = os.path.join(out, "_commits", f"batch={batch_id}")
+    try:
+        spark.read.json(marker)
+        return
+    except AnalysisException:
+        pass
+    attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
     parsed = parse_uploads(batch)
-    part = f"batch={batch_id}"
-    upload_cells(parsed).write.mode("overwrite").parquet(os.path.join(out, "cells", part))
+    upload_cells(parsed).write.mode("errorifexists").parquet(os.path.join(out, "cells", attempt))
     parsed.filter(F.col("status") == "error").select("file_id", "file_name", "uploaded_at", "reason").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "quarantine", part))
-    manifest(parsed).write.mode("overwrite").parquet(os.path.join(out, "manifest", part))
+        "errorifexists"
+    ).parquet(os.path.join(out, "quarantine", attempt))
+    manifest(parsed).write.mode("errorifexists").parquet(os.path.join(out, "manifest", attempt))
+    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("errorifexists").json(marker)
 
 
 def start_intake(
@@ -53,9 +73,23 @@ def start_intake(
     return writer.start()
 
 
+def read_output(spark: SparkSession, out: str, name: str) -> DataFrame | None:
+    """One output (cells, quarantine or manifest) over all committed batch attempts."""
+    commits = _committed(spark, out)
+    if commits is None:
+        return None
+    attempts = [r["attempt"] for r in commits.select("attempt").collect()]
+    return spark.read.parquet(*[os.path.join(out, name, a) for a in attempts])
+
+
 def read_manifest(spark: SparkSession, out: str) -> DataFrame:
-    """The manifest written so far, one row per file."""
-    m = spark.read.parquet(os.path.join(out, "manifest")).drop("batch")
+    """The manifest of every committed batch, one row per file."""
+    m = read_output(spark, out, "manifest")
+    if m is None:
+        return spark.createDataFrame(
+            [], "file_id bigint, encoding string, delimiter string, row_count bigint, column_names array<string>, "
+            "malformed_rows bigint, status string"
+        )
     return m.groupBy("file_id").agg(
         *[F.first(c).alias(c) for c in ("encoding", "delimiter", "row_count", "column_names", "malformed_rows", "status")]
     )

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from concordia.sources.uploads import manifest, parse_uploads
-from concordia.streaming.intake_stream import UPLOAD_SCHEMA, read_manifest, start_intake
+from concordia.streaming.intake_stream import UPLOAD_SCHEMA, read_manifest, read_output, start_intake, write_batch
 
 # Invented upload files; two arrive late with older upload times.
 FILES = [
@@ -44,5 +44,17 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     batch = manifest(parse_uploads(raw))
     cols = batch.columns
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.collect()))
-    cells = spark.read.parquet(os.path.join(out, "cells"))
+    cells = read_output(spark, out, "cells")
     assert cells.groupBy("file_id", "row_index", "column_pos").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_replayed_batch_is_skipped_and_unfinished_attempts_are_invisible(spark, scratch):
+    out = os.path.join(scratch, "out")
+    rows = [(fid, 1, f"f{fid}.csv", when, bytearray(content)) for fid, content, when in FILES]
+    batch = spark.createDataFrame(rows, UPLOAD_SCHEMA)
+    write_batch(batch.filter("file_id = 1"), 0, out)
+    write_batch(batch.filter("file_id = 1"), 0, out)
+    # An attempt that stopped before its commit marker was written.
+    batch.filter("file_id = 2").write.parquet(os.path.join(out, "manifest", "batch=1", "attempt=unfinished"))
+    m = read_manifest(spark, out)
+    assert [r["file_id"] for r in m.collect()] == [1]
