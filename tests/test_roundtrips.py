@@ -117,3 +117,66 @@ def test_reports_count_what_they_hold(spark, data_dir, scratch):
     assert counts["validation"] == 19 and counts["summary"] == 1 and counts["quality"] == 8
     assert counts["profiles"] == 3
     assert counts["conflicts"] == indicator_jobs.conflict_log(spark, small).count()
+
+
+def test_key_inference_matches_brute_force(spark, data_dir):
+    import re
+
+    from concordia.config import KEY_NUMBER_PATTERN, ROLE_CANDIDATES
+    from concordia.plans import upload_jobs
+
+    big = os.path.join(data_dir, "sf0.1")
+    files = spark.read.parquet(os.path.join(big, "source_files.parquet")).select("file_id", "content").collect()
+    number = re.compile(KEY_NUMBER_PATTERN)
+    expected = {}
+    for r in files:
+        _, _, header, kept, _, status = _brute_force_intake(bytes(r["content"]))
+        if status != "ok":
+            continue
+        names = [h.strip().lower() for h in header]
+        loose = [h.lower().replace("_", " ") for h in header]
+        cands = ROLE_CANDIDATES["country_name"]
+        if any(c.lower() in names for c in cands) or any(c.lower().replace("_", " ") in h for c in cands for h in loose):
+            continue
+        best = None
+        for pos, name in enumerate(header):
+            values = [row[pos] if pos < len(row) else None for row in kept]
+            values = [None if v in NULL_TOKENS else v for v in values]
+            present = [v for v in values if v is not None]
+            distinct = len(set(present))
+            texty = any(not number.match(v) for v in present)
+            if (texty or distinct >= 0.8 * len(kept)) and (best is None or distinct > best[2]):
+                best = (name, pos, distinct)
+        expected[r["file_id"]] = best or (None, None, None)
+    got = {r["file_id"]: (r["key_column"], r["column_pos"], r["distinct_values"]) for r in upload_jobs.infer_key_column(spark, big).collect()}
+    assert got == expected
+
+
+def test_role_mapping_matches_brute_force(spark, data_dir):
+    from concordia.config import ROLE_CANDIDATES, ROLE_ORDER
+    from concordia.plans import upload_jobs
+
+    big = os.path.join(data_dir, "sf0.1")
+    files = spark.read.parquet(os.path.join(big, "source_files.parquet")).select("file_id", "content").collect()
+    expected = set()
+    for r in files:
+        _, _, header, _, _, status = _brute_force_intake(bytes(r["content"]))
+        if status != "ok":
+            continue
+        for role in ROLE_ORDER:
+            found = None
+            for cand in ROLE_CANDIDATES[role]:
+                hits = [i for i, h in enumerate(header) if h.strip().lower() == cand.strip().lower()]
+                if hits:
+                    found = hits[0]
+                    break
+            if found is None:
+                for cand in ROLE_CANDIDATES[role]:
+                    want = cand.lower().replace("_", " ")
+                    hits = [i for i, h in enumerate(header) if want in h.lower().replace("_", " ")]
+                    if hits:
+                        found = hits[0]
+                        break
+            expected.add((r["file_id"], role, None if found is None else header[found], found))
+    got = {tuple(r) for r in upload_jobs.map_roles(spark, big).collect()}
+    assert got == expected
