@@ -233,14 +233,35 @@ def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- merge --------------------------------------------------------------------
-def harmonize_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """One trusted row per country from the three exports, ordered by country."""
-    return harmonization(spark, folder).canonical
+def persist_run(h: Harmonization, out: str, table: str) -> DataFrame:
+    """Carry out a whole run: keyed canonical table, then lineage, conflicts, scores, gate and summary reports.
 
+    Reports are written whatever the gate says; the summary's status follows
+    the gate. Returns the canonical table as stored.
+    """
+    import os
+
+    from .publishing import persist_reports, replace_keyed_table
+
+    h = h.pin_sources().pin()
+    stored = replace_keyed_table(h.canonical, table, list(h.keys), os.path.join(out, "tables"))
+    persist_reports(h, os.path.join(out, "reports"))
+    return stored
+
+
+def harmonize_sources(spark: SparkSession, folder: str, out: str | None = None, table: str = "harmonized_countries") -> DataFrame:
+    """One trusted row per country from the three exports, ordered by country.
 
-def harmonize_table(spark: SparkSession, folder: str) -> DataFrame:
-    """econ_export alone harmonized into one row per country."""
-    return _one_source(spark, folder, ECON_EXPORT).canonical
+    With ``out`` the whole run is carried out and stored there (see ``persist_run``).
+    """
+    h = harmonization(spark, folder)
+    return h.canonical if out is None else persist_run(h, out, table)
+
+
+def harmonize_table(spark: SparkSession, folder: str, out: str | None = None, table: str = "harmonized_econ_export") -> DataFrame:
+    """econ_export alone harmonized into one row per country; with ``out`` the whole run is stored."""
+    h = _one_source(spark, folder, ECON_EXPORT)
+    return h.canonical if out is None else persist_run(h, out, table)
 
 
 def harmonize_by_country_year(spark: SparkSession, folder: str) -> DataFrame:

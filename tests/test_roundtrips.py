@@ -180,3 +180,12 @@ def test_role_mapping_matches_brute_force(spark, data_dir):
             expected.add((r["file_id"], role, None if found is None else header[found], found))
     got = {tuple(r) for r in upload_jobs.map_roles(spark, big).collect()}
     assert got == expected
+
+
+def test_whole_run_is_stored(spark, data_dir, scratch):
+    small = os.path.join(data_dir, "sf0.001")
+    stored = indicator_jobs.harmonize_sources(spark, small, os.path.join(scratch, "run"), "whole_run_countries")
+    lazy = indicator_jobs.harmonize_sources(spark, small)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, lazy.collect()))
+    for report in publishing.REPORTS:
+        assert os.path.isdir(os.path.join(scratch, "run", "reports", report))
