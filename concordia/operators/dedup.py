@@ -153,3 +153,11 @@ def duplicate_stats(df: DataFrame, keys: list[str]) -> DataFrame:
         "duplicate_rows",
         (F.col("duplicate_rows") - F.col("duplicate_groups")).alias("surplus_rows"),
     )
+
+
+def reduction_stats(reduced: DataFrame, group: list[str] = ()) -> DataFrame:
+    """From a ``reduce_by_key`` result: keys that had several rows and rows merged away."""
+    return reduced.groupBy(*group).agg(
+        F.count_if(F.col("rows") > 1).alias("groups_found"),
+        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).cast("bigint").alias("rows_removed"),
+    )

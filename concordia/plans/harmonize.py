@@ -160,6 +160,12 @@ class Harmonization:
         self.__dict__["canonical"] = materialize(self.canonical)
         return self
 
+    def reduction_stats(self) -> DataFrame:
+        """Per source: keys found with several rows and rows merged away by the key reduction."""
+        from ..operators.dedup import reduction_stats
+
+        return reduction_stats(self.reduced, ["priority"])
+
     def merge_presence(self) -> DataFrame:
         return merge_presence(self.reduced, self.names, list(self.keys))
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from concordia.operators.dedup import duplicate_conflicts, duplicate_stats, exact_duplicates, reduce_by_key
+from concordia.operators.dedup import duplicate_conflicts, duplicate_stats, exact_duplicates, reduce_by_key, reduction_stats
 from concordia.plans.harmonize import Harmonization
 from concordia.sources.tables import SourceSpec
 
@@ -30,6 +30,7 @@ def test_first_non_null_per_column(spark):
                         ("Germany", 4.2, 83.0, None, None), ("Germany", None, 83.0, None, None)])
     got = {r["country_name"]: (r["gdp"], r["population"], r["rows"]) for r in reduce_by_key(df).collect()}
     assert got == {"India": (3.7, 1400.0, 2), "Germany": (4.2, 83.0, 2)}
+    assert tuple(reduction_stats(reduce_by_key(df)).first()) == (2, 2)
 
 
 def test_keep_first_row_keeps_nulls(spark):
