@@ -108,3 +108,14 @@ def test_sources_are_reduced_before_merging(spark, aliases):
         aliases,
     )
     assert h.canonical.collect()[0]["gdp"] == 4.2
+
+
+def test_hot_group_of_copies_is_split_and_complete(spark):
+    rows = [(i, "HOT", 1.0) for i in range(0, 3000, 2)]
+    rows += [(i, f"K{i}", float(i)) for i in range(1, 3000, 2)]
+    rows += [(5001, "PAIR", 2.0), (5003, "PAIR", 2.0)]
+    df = spark.createDataFrame(rows, "row_index bigint, k string, v double")
+    got = {r["row_index"]: r["kept_row_index"] for r in exact_duplicates(df, ["k", "v"]).collect()}
+    expected = {i: 0 for i in range(2, 3000, 2)}
+    expected[5003] = 5001
+    assert got == expected
