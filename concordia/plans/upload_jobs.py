@@ -12,7 +12,7 @@ from ..operators.schema import infer_key_column as _infer_key_column
 from ..operators.schema import map_roles as _map_roles
 from ..session import ensure_checkpoint_dir
 from ..sources import uploads
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 
 def output_root(spark: SparkSession) -> str:
@@ -28,7 +28,7 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.parse_uploads(read_table(spark, folder, "source_files"))
+    return uploads.parse_uploads(spread(read_table(spark, folder, "source_files")))
 
 
 def detect_encodings(spark: SparkSession, folder: str) -> DataFrame:
