@@ -137,12 +137,14 @@ def duplicate_conflicts(
     order="row_index",
     fields=VALUE_COLUMNS,
     policy="keep_first_non_null",
+    max_values: int | None = None,
 ) -> DataFrame:
     """Keys and fields where repeated rows of one source carry two or more distinct values.
 
     ``values`` lists the distinct values by first appearance, ``value_count``
-    its length and ``selected_value`` the first. Composite key names and values
-    are joined with ``+``.
+    the number of distinct values and ``selected_value`` the first. Composite
+    key names and values are joined with ``+``. ``max_values`` keeps only the
+    first values of each list for display; ``value_count`` stays the full count.
     """
     firsts = duplicate_value_firsts(rows, keys, group, order, fields)
     agg = firsts.groupBy(*group, *keys, "field").agg(
@@ -155,7 +157,7 @@ def duplicate_conflicts(
         F.lit("+".join(keys)).alias("key_field"),
         key_value.alias("key_value"),
         "field",
-        F.transform("_v", lambda x: x["value"]).alias("values"),
+        F.transform(F.col("_v") if max_values is None else F.slice("_v", 1, max_values), lambda x: x["value"]).alias("values"),
         F.col("value_count").cast("int").alias("value_count"),
         F.col("_v")[0]["value"].alias("selected_value"),
         F.lit(policy).alias("policy"),

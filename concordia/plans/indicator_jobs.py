@@ -315,8 +315,8 @@ def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return with_position(table, [F.asc_nulls_last("country_name")], "position")
 
 
-def rank_by_metric(spark: SparkSession, folder: str) -> DataFrame:
-    """Countries with GDP, highest first, labelled with their life expectancy."""
+def rank_by_metric(spark: SparkSession, folder: str, top: int | None = None) -> DataFrame:
+    """Countries with GDP, highest first, labelled with their life expectancy; ``top`` keeps the first ranks only."""
     from ..functions import short_number
 
     table = harmonization(spark, folder).canonical.filter(F.col("gdp").isNotNull())
@@ -324,6 +324,8 @@ def rank_by_metric(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.lit("Life Exp: "), short_number(F.col("life_expectancy")), F.lit("y"))
     )
     ranked = with_position(table, [F.desc("gdp"), F.asc("country_name")], "rank")
+    if top is not None:
+        ranked = ranked.filter(F.col("rank") <= top)
     return ranked.select("rank", "country_name", "gdp", "life_expectancy", label.alias("label"))
 
 

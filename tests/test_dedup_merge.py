@@ -119,3 +119,9 @@ def test_hot_group_of_copies_is_split_and_complete(spark):
     expected = {i: 0 for i in range(2, 3000, 2)}
     expected[5003] = 5001
     assert got == expected
+
+
+def test_capped_value_list_keeps_the_full_count(spark):
+    df = _frame(spark, [("A", float(v), None, None, None) for v in (3, 1, 2, 1, 5)])
+    r = duplicate_conflicts(df, max_values=2).first()
+    assert (r["values"], r["value_count"], r["selected_value"]) == ([3.0, 1.0], 4, 3.0)
