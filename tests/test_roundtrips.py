@@ -189,3 +189,10 @@ def test_whole_run_is_stored(spark, data_dir, scratch):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, lazy.collect()))
     for report in publishing.REPORTS:
         assert os.path.isdir(os.path.join(scratch, "run", "reports", report))
+
+
+def test_ranking_top_keeps_the_first_ranks(spark, data_dir):
+    small = os.path.join(data_dir, "sf0.001")
+    full = indicator_jobs.rank_by_metric(spark, small).orderBy("rank").collect()
+    top = indicator_jobs.rank_by_metric(spark, small, top=5).orderBy("rank").collect()
+    assert [tuple(r) for r in top] == [tuple(r) for r in full[:5]]
