@@ -287,7 +287,7 @@ class Harmonization:
             for c in spec.raw_columns(raw):
                 if c not in seen:
                     seen.append(c)
-        rows_in = self.stacked.agg(F.count(F.lit(1)).alias("rows_in"))
+        rows_in = self.profiles.agg(F.sum("row_count").alias("rows_in"))
         kept = self.reduced.agg(F.count(F.lit(1)).alias("_reduced_rows"))
         out = self.canonical.agg(
             F.count(F.lit(1)).alias("rows_out"),
