@@ -30,6 +30,8 @@ SLOTS = 1 << 20
 GROUP = 100_000
 #: Fragments into which the global order is cut.
 FRAGMENTS = 4
+#: 64-bit words of each set's parity bitmap.
+PARITY = 8
 #: Words of the filter that holds back documents without a candidate partner: 1 MB.
 BLOCKS = 1 << 17
 
@@ -53,6 +55,12 @@ def _label(found: np.ndarray) -> np.uint64:
     return mixed(np.array([mixed(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) + np.uint64(len(found))]))[0]
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle turns one bit over: two sets differ in at least as many shingles as their bitmaps in bits."""
+    odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * PARITY), minlength=64 * PARITY) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Order:
     """A global order of shingles, rarest first: by slot count in a fixed-size sketch, then by hash."""
@@ -102,17 +110,19 @@ def shingle_order(docs: DataFrame, width: int, fragments: int = FRAGMENTS) -> Or
 
 
 def _set_labels(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, label) of every row; label is null without words."""
+    """(doc_id, n_shingles, label, parity) of every row; label is null without words."""
 
     def label(batches):
         for batch in batches:
-            n, labels = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64)
+            n, labels, parity = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), np.zeros((len(batch), PARITY), np.int64)
             for k, found in document_sets(batch.column(1), width):
                 n[k], labels[k] = len(found), _label(found) if len(found) else 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(labels.view(np.int64), mask=n == 0)], ["doc_id", "n_shingles", "label"])
+                parity[k] = _parity(found)
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * PARITY), pa.array(parity.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(labels.view(np.int64), mask=n == 0), bits], ["doc_id", "n_shingles", "label", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(label, f"doc_id {kind}, n_shingles bigint, label bigint")
+    return docs.select("doc_id", "text").mapInArrow(label, f"doc_id {kind}, n_shingles bigint, label bigint, parity array<bigint>")
 
 
 def _rare_shingles(docs: DataFrame, order: Order, width: int, percent: int) -> DataFrame:
@@ -149,7 +159,17 @@ def _can_link(percent: int) -> str:
 
 
 def _similar(docs: DataFrame, labels: DataFrame, pairs: DataFrame, order: Order, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set labels that are as similar as asked, by summing the overlaps of their fragments."""
+    """The pairs (a, b) of set labels that are as similar as asked, by summing the overlaps of their fragments.
+
+    Pairs whose parity bitmaps already differ in too many bits are left out
+    before any set is fetched.
+    """
+    sets = labels.where("label is not null").groupBy("label").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
+    differ = " + ".join(f"bit_count(x.parity[{k}] ^ y.parity[{k}])" for k in range(PARITY))
+    pairs = written(
+        pairs.join(sets.alias("x"), F.expr("a = x.label")).join(sets.alias("y"), F.expr("b = y.label"))
+        .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)").select("a", "b")
+    )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("label")).distinct()
     chosen = written(labels.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("doc_id")).join(wanted, "label", "left_semi").select("doc_id"))
     texts = docs.select("doc_id", "text").where(may_contain(bloom_blocks(chosen, ["doc_id"], BLOCKS), [F.col("doc_id")], BLOCKS)).join(chosen.distinct(), "doc_id", "left_semi").select("text")
