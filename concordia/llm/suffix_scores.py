@@ -139,7 +139,7 @@ def grow_tree(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.nd
     new = np.flatnonzero(np.concatenate([[True], (depth[1:] != depth[:-1]) | (context[1:] != context[:-1])])) if len(n) else np.zeros(0, np.int64)
     even = np.full(256, 1 / 256)
     known, kept, usual, read = {}, {b"": even}, 0.0, 0
-    for a, b in zip(new, np.append(new[1:], len(n)), strict=True):
+    for a, b in zip(new, np.append(new[1:], len(n))[: len(new)], strict=True):
         d, value = int(depth[a]), int(context[a])
         parent = known[d - 1, value & ((1 << 8 * (d - 1)) - 1)] if d else even
         total, kinds = n[a:b].sum(), b - a

@@ -57,12 +57,26 @@ class WordTokens:
         self.values, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
+        """Encode new words; one that ends in a letter and a stop is put together from the two, which the tokenizer always parts."""
+        ended = [w for w in words if len(w) > 1 and w[-1] in b".,;:!?" and w[-2:-1].isalpha()]
+        if ended:
+            self._ask(list({*(w[:-1] for w in ended), *(w[-1:] for w in ended), *set(words).difference(ended)}.difference(self.known)))
+            parts = np.array([self.known[x] for w in ended for x in (w[:-1], w[-1:])], np.int64)
+            sizes = (self.bounds[parts + 1] - self.bounds[parts]).reshape(-1, 2).sum(axis=1)
+            self._store(ended, spread(self.values, self.bounds, parts), sizes)
+        else:
+            self._ask(words)
+
+    def _store(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known |= {w: len(self.known) + k for k, w in enumerate(words)}
+        self.values = np.concatenate([self.values, ids.astype(np.int32)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)]).astype(np.int64)
+
+    def _ask(self, words: list[bytes]) -> None:
         ids = []
         for a in range(0, len(words), 10_000):
             ids += [x.ids for x in self.library.encode_batch_fast([w.decode() for w in words[a : a + 10_000]], add_special_tokens=False)]
-        self.known |= {w: len(self.known) + k for k, w in enumerate(words)}
-        self.values = np.concatenate([self.values, np.array([i for x in ids for i in x], np.int32)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in ids])]).astype(np.int64)
+        self._store(words, np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
