@@ -50,11 +50,17 @@ def detect_dialect(files: DataFrame) -> DataFrame:
     return out.withColumn("delimiter", delimiter)
 
 
+#: A quoted cell. It never gives back what it has read, so its length does not matter.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+#: One record: line breaks inside a cell that begins with a quote belong to the cell.
+RECORD = r'(?:[^"\r\n]++|(?<![^,;\t\r\n ])' + QUOTED + r'|")*+'
+
+
 def _fields(line: Column, delimiter: Column) -> Column:
     """Quote-aware split of one line into raw fields (leading spaces skipped, quotes kept)."""
     options = []
     for ch, rx in DELIMITERS:
-        pattern = rx + r' *("(?:[^"]|"")*"[^' + rx + r"]*|[^" + rx + r"]*)"
+        pattern = rx + r' *(' + QUOTED + r'[^' + rx + r"]*|[^" + rx + r"]*)"
         options.append((ch, F.regexp_extract_all(F.concat(F.lit(ch), line), F.lit(pattern), 1)))
     expr = None
     for ch, arr in options:
@@ -63,9 +69,9 @@ def _fields(line: Column, delimiter: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"(.*)$', 1)
-    rest = F.regexp_extract(field, r'^"((?:[^"]|"")*)"(.*)$', 2)
-    quoted = field.rlike(r'^"(?:[^"]|"")*"')
+    inner = F.regexp_extract(field, r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$', 1)
+    rest = F.regexp_extract(field, r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$', 2)
+    quoted = field.rlike("^" + QUOTED)
     return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
@@ -82,7 +88,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     content = F.col("content")
     body = F.when(F.col("has_bom"), F.substring(content, 4, 2147483647)).otherwise(content)
     text = F.when(F.col("encoding") == "utf-8", F.decode(body, "UTF-8")).otherwise(F.decode(body, "ISO-8859-1"))
-    lines = F.filter(F.split(text, r"\r\n|\n|\r"), lambda x: x != "")
+    lines = F.filter(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)), lambda x: x != "")
     d = d.withColumn("_lines", lines)
     delim = F.col("delimiter")
     header = F.when(F.size("_lines") > 0, F.transform(_fields(F.col("_lines")[0], delim), _unquote)).otherwise(

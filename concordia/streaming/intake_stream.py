@@ -27,21 +27,21 @@ OUTPUTS = ("cells", "quarantine", "manifest")
 
 
 def _committed(spark: SparkSession, out: str) -> DataFrame | None:
+    """(batch_id, attempt) of every complete commit marker; one that a stop left half written holds no row."""
     try:
-        return spark.read.json(os.path.join(out, "_commits"))
-    except AnalysisException:
+        return spark.read.schema("batch_id bigint, attempt string").option("recursiveFileLookup", "true").json(os.path.join(out, "_commits"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Parse one micro-batch of uploads and write its outputs once, then mark the batch committed."""
     spark = batch.sparkSession
-    marker = os.path.join(out, "_commits", f"batch={batch_id}")
-    try:
-        spark.read.json(marker)
+    done = _committed(spark, out)
+    if done is not None and not done.filter(F.col("batch_id") == batch_id).isEmpty():
         return
-    except AnalysisException:
-        pass
     attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
     parsed = parse_uploads(batch)
     upload_cells(parsed).write.mode("errorifexists").parquet(os.path.join(out, "cells", attempt))
@@ -49,7 +49,9 @@ def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         "errorifexists"
     ).parquet(os.path.join(out, "quarantine", attempt))
     manifest(parsed).write.mode("errorifexists").parquet(os.path.join(out, "manifest", attempt))
-    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("errorifexists").json(marker)
+    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("errorifexists").json(
+        os.path.join(out, "_commits", attempt)
+    )
 
 
 def start_intake(
@@ -79,6 +81,8 @@ def read_output(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     if commits is None:
         return None
     attempts = [r["attempt"] for r in commits.select("attempt").collect()]
+    if not attempts:
+        return None
     return spark.read.parquet(*[os.path.join(out, name, a) for a in attempts])
 
 
@@ -101,7 +105,7 @@ def upload_intake_stream(spark: SparkSession, folder: str, out: str | None = Non
 
     run = out or new_run_folder(spark, "intake-stream")
     query = start_intake(
-        spark, folder, os.path.join(run, "data"), os.path.join(run, "checkpoint"), pattern="source_files.parquet"
+        spark, os.path.join(folder, "source_files.parquet*"), os.path.join(run, "data"), os.path.join(run, "checkpoint")
     )
     query.awaitTermination()
     return read_manifest(spark, os.path.join(run, "data"))

@@ -58,3 +58,26 @@ def test_replayed_batch_is_skipped_and_unfinished_attempts_are_invisible(spark,
     batch.filter("file_id = 2").write.parquet(os.path.join(out, "manifest", "batch=1", "attempt=unfinished"))
     m = read_manifest(spark, out)
     assert [r["file_id"] for r in m.collect()] == [1]
+
+
+def test_stream_takes_a_table_stored_as_a_folder_like_the_batch_intake(spark, data_dir, scratch):
+    from concordia.plans.upload_jobs import source_manifest
+    from concordia.streaming.intake_stream import upload_intake_stream
+
+    files = spark.read.parquet(f"{data_dir}/sf0.001/source_files.parquet")
+    files.repartition(3).write.parquet(f"{scratch}/tables/source_files.parquet")
+    expected = {r.file_id: r.row_count for r in source_manifest(spark, f"{data_dir}/sf0.001").collect()}
+    for folder in (f"{scratch}/tables", f"{data_dir}/sf0.001"):
+        assert {r.file_id: r.row_count for r in upload_intake_stream(spark, folder).collect()} == expected
+
+
+def test_half_written_commit_marker_is_superseded(spark, data_dir, scratch):
+    import os
+
+    from concordia.streaming.intake_stream import read_manifest, write_batch
+
+    files = spark.read.parquet(f"{data_dir}/sf0.001/source_files.parquet")
+    os.makedirs(f"{scratch}/_commits/batch=0/attempt=stopped/_temporary/0")
+    write_batch(files, 0, scratch)
+    write_batch(files, 0, scratch)
+    assert read_manifest(spark, scratch).count() == files.count()

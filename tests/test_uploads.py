@@ -78,3 +78,18 @@ def test_key_inference(files):
     targets = p.filter(F.col("file_id") == 6).select("file_id", "row_count")
     r = infer_key_column(upload_cells(p), targets).first()
     assert (r["key_column"], r["column_pos"], r["distinct_values"]) == ("code", 0, 3)
+
+
+def test_quoted_line_breaks_and_long_cells_stay_in_their_cell(spark):
+    """Compared with a CSV reader that gets the whole text; the content is made up for this test."""
+    import csv
+    import io
+
+    from concordia.sources.uploads import parse_uploads
+
+    csv.field_size_limit(2_000_000)
+    text = 'Country,Note,GDP\r\nUSA,"a\nb",1\n\nDEU,"say ""hi""\r\n\r\n, twice",2\nFRA,5" pipe,3\n "IND" ,"' + "x" * 1_000_000 + '",4\nBRA,"",5\n'
+    files = spark.createDataFrame([(1, 1, "f", None, bytearray(text.encode()))], "file_id bigint, workspace_id bigint, file_name string, uploaded_at timestamp, content binary")
+    row = parse_uploads(files).select("column_names", "rows").first()
+    expected = [r for r in csv.reader(io.StringIO(text, newline=""), skipinitialspace=True) if r]
+    assert [row.column_names, *row.rows] == expected
