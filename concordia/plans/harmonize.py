@@ -276,12 +276,8 @@ class Harmonization:
             rows.append(after.select(F.lit(f"deduction_{d}").alias("item"), F.col(d).alias("value")))
         return _union([before, *rows])
 
-    def summary(self, duplicate_conflict_sources: tuple[str, ...] | None = None) -> DataFrame:
-        """One-row run summary built from one-row aggregates.
-
-        ``duplicate_conflict_sources`` limits the duplicate-conflict count to
-        the named sources (all sources by default).
-        """
+    def summary(self) -> DataFrame:
+        """One-row run summary built from one-row aggregates; conflicts are counted over all sources."""
         seen: list[str] = []
         for spec, raw in self.sources:
             for c in spec.raw_columns(raw):
@@ -297,10 +293,7 @@ class Harmonization:
         )
         before = self.profiles.agg(F.sum("missing_cells").alias("missing_before"))
         cross = self.cross_conflicts.agg(F.count(F.lit(1)).alias("cross_conflicts"))
-        conflicts = self.duplicate_conflicts
-        if duplicate_conflict_sources is not None:
-            conflicts = conflicts.filter(F.col("source").isin(list(duplicate_conflict_sources)))
-        dup = conflicts.agg(F.count(F.lit(1)).alias("duplicate_conflicts"))
+        dup = self.duplicate_conflicts.agg(F.count(F.lit(1)).alias("duplicate_conflicts"))
         events = self.lineage_counts.agg(F.sum("events").alias("lineage_events"))
         sb = self.score_before.select(F.col("score").alias("score_before"))
         sa = self.score_after.select(F.col("score").alias("score_after"))

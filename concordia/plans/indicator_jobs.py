@@ -463,7 +463,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     Its duplicate-conflict count is that of the ``duplicate_conflicts`` job,
     which reports the health survey's repeated keys.
     """
-    return harmonization(spark, folder).pin_sources().summary(duplicate_conflict_sources=("health_survey",))
+    return harmonization(spark, folder).pin_sources().summary()
 
 
 def source_contributions(spark: SparkSession, folder: str) -> DataFrame:

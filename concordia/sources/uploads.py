@@ -100,13 +100,12 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     )
     width = F.size("column_names")
     d = d.withColumn("rows", F.filter("_split", lambda r: F.size(r) <= width))
-    # Status and counts depend on the line array only, so a pushed-down filter
-    # on them never inlines the per-line field split.
     empty = F.coalesce(F.length(content), F.lit(0)) == 0
-    no_data = F.size("_lines") <= 1
+    no_data = F.size("rows") == 0
     status = F.when(empty | no_data, F.lit("error")).otherwise(F.lit("ok"))
     reason = F.when(empty, F.lit("empty content")).when(F.size("_lines") == 0, F.lit("no header")).when(
-        no_data, F.lit("header but no data lines")
+        F.size("_lines") == 1, F.lit("header but no data lines")
+    ).when(no_data, F.lit("no data line fits the header")
     )
     ok = status == "ok"
     return d.select(
@@ -120,7 +119,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
         F.when(empty, F.array().cast("array<string>")).otherwise(F.col("column_names")).alias("column_names"),
         F.when(ok, F.col("rows")).otherwise(F.array().cast("array<array<string>>")).alias("rows"),
         F.when(ok, F.size("rows")).otherwise(0).cast("bigint").alias("row_count"),
-        F.when(ok, F.size("_lines") - 1 - F.size("rows")).otherwise(0).cast("bigint").alias("malformed_rows"),
+        F.greatest(F.size("_lines") - 1 - F.size("rows"), F.lit(0)).cast("bigint").alias("malformed_rows"),
         status.alias("status"),
         reason.alias("reason"),
     )

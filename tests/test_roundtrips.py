@@ -30,14 +30,10 @@ def _brute_force_intake(content: bytes):
     delimiter = max((",", ";", "\t"), key=lambda d: (counts[d], -(",", ";", "\t").index(d)))
     body = content[3:] if has_bom else content
     text = body.decode("utf-8" if encoding == "utf-8" else "latin-1")
-    lines = [ln for ln in io.StringIO(text, newline="").read().replace("\r\n", "\n").replace("\r", "\n").split("\n") if ln != ""]
-    if not content or len(lines) <= 1:
-        header = next(csv.reader([lines[0]], delimiter=delimiter, skipinitialspace=True)) if lines and content else []
-        return encoding, delimiter, header, [], 0, "error"
-    parsed = list(csv.reader(lines, delimiter=delimiter, skipinitialspace=True))
-    header, data = parsed[0], parsed[1:]
+    parsed = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, skipinitialspace=True) if r]
+    header, data = (parsed[0], parsed[1:]) if parsed else ([], [])
     kept = [r for r in data if len(r) <= len(header)]
-    return encoding, delimiter, header, kept, len(data) - len(kept), "ok"
+    return encoding, delimiter, header, kept, len(data) - len(kept), "ok" if kept else "error"
 
 
 @pytest.fixture(scope="module")

@@ -93,3 +93,11 @@ def test_quoted_line_breaks_and_long_cells_stay_in_their_cell(spark):
     row = parse_uploads(files).select("column_names", "rows").first()
     expected = [r for r in csv.reader(io.StringIO(text, newline=""), skipinitialspace=True) if r]
     assert [row.column_names, *row.rows] == expected
+
+
+def test_file_whose_lines_are_all_too_long_is_an_error(spark):
+    from concordia.sources.uploads import parse_uploads
+
+    files = spark.createDataFrame([(1, bytearray(b"Country,GDP\nUSA,1,2\nDEU,3,4\n"))], "file_id bigint, content binary")
+    row = parse_uploads(files).first()
+    assert (row.status, row.row_count, row.malformed_rows, row.reason) == ("error", 0, 2, "no data line fits the header")
