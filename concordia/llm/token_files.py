@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from collections import defaultdict
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,45 +51,46 @@ class WordTokens:
         self.library = Tokenizer.from_str(content)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [x.content.encode() for x in self.library.get_added_tokens_decoder().values()]
+        self.special = {k: x.content.encode() for k, x in self.library.get_added_tokens_decoder().items()}
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        # A word that is looked up for the first time gets the next number.
+        self.known: dict[bytes, int] = defaultdict(count().__next__)
         self.values, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; one that ends in a letter and a stop is put together from the two, which the tokenizer always parts."""
-        ended = [w for w in words if len(w) > 1 and w[-1] in b".,;:!?" and w[-2:-1].isalpha()]
-        if ended:
-            self._ask(list({*(w[:-1] for w in ended), *(w[-1:] for w in ended), *set(words).difference(ended)}.difference(self.known)))
-            parts = np.array([self.known[x] for w in ended for x in (w[:-1], w[-1:])], np.int64)
-            sizes = (self.bounds[parts + 1] - self.bounds[parts]).reshape(-1, 2).sum(axis=1)
-            self._store(ended, spread(self.values, self.bounds, parts), sizes)
-        else:
-            self._ask(words)
-
-    def _store(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known |= {w: len(self.known) + k for k, w in enumerate(words)}
-        self.values = np.concatenate([self.values, ids.astype(np.int32)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)]).astype(np.int64)
-
-    def _ask(self, words: list[bytes]) -> None:
-        ids = []
-        for a in range(0, len(words), 10_000):
-            ids += [x.ids for x in self.library.encode_batch_fast([w.decode() for w in words[a : a + 10_000]], add_special_tokens=False)]
-        self._store(words, np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64))
+    def _is_special(self, text: bytes) -> bool:
+        return any(x in text for x in self.special.values())
+
+    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids in one array, and the number of ids of each word.
+
+        The library takes many words in one call, parted by a special token,
+        which it always cuts out first. Words that hold special tokens
+        themselves go alone.
+        """
+        if not self.special or self._is_special(b" ".join(words)):
+            ids = [x.ids for x in self.library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+            return np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
+        mark, text = next(iter(self.special.items()))
+        ids = np.array(self.library.encode_batch_fast([b"".join(w + text for w in words).decode()], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.known) > REMEMBERED:
             self.forget()
         # The library lower-cases texts itself; doing it here for A-Z only makes fewer words distinct. Special tokens are the exception.
-        split = [(t if any(s in t.lower() for s in self.special) else t.lower()).split() for t in texts]
-        fresh = list(set().union(*split).difference(self.known)) if split else []
-        if fresh:
-            self._learn(fresh)
-        return [spread(self.values, self.bounds, np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))) for words in split]
+        split = [(t if self._is_special(t.lower()) else t.lower()).split() for t in texts]
+        before = len(self.known)
+        rows = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
+        fresh = list(islice(reversed(self.known), len(self.known) - before))[::-1]
+        found = [self._ids(fresh[a : a + 1000]) for a in range(0, len(fresh), 1000)]
+        if found:
+            self.values = np.concatenate([self.values, *(ids for ids, _ in found)])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([sizes for _, sizes in found]))])
+        return [spread(self.values, self.bounds, x) for x in rows]
 
 
 @lru_cache(maxsize=2)
