@@ -70,8 +70,8 @@ DEDUCTIONS = tuple(SCORE_WEIGHTS)
 NUMBER_PATTERN = r"[-+]?[0-9]*\.[0-9]+|[0-9]+"
 # A four-digit 19xx or 20xx year not touching another digit (group 1).
 YEAR_PATTERN = r"(?:^|[^0-9])((?:19|20)[0-9]{2})(?:[^0-9]|$)"
-# A plain decimal number: optional sign, digits, optional point (and digits), optional exponent.
-PLAIN_NUMBER_PATTERN = r"^\s*[-+]?[0-9]+\.?[0-9]*([eE][-+]?[0-9]+)?\s*$"
+# A plain decimal number: optional sign, digits with at most one point before, among or after them, optional exponent.
+PLAIN_NUMBER_PATTERN = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 # Stricter form used when telling label columns from number columns: a point must have digits after it.
 KEY_NUMBER_PATTERN = r"^\s*[-+]?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*$"
 

@@ -27,46 +27,28 @@ def exact_survivors(cleaned: DataFrame, compare: list[str], group: list[str] = (
     )
 
 
-HOT_GROUP_SHARE = 1000
-HOT_GROUP_SALTS = 32
+HOT_GROUP_SHARE = 10_000
 
 
 def exact_duplicates(cleaned: DataFrame, compare: list[str], order: str = "row_index") -> DataFrame:
     """Every row that repeats an earlier row exactly, with the row it repeats.
 
-    Groups with copies are found by aggregation (map-side combined), then
-    matched back to their members with a null-safe equi-join on a hash of the
-    compared columns plus the columns themselves. A group holding more than
-    1/``HOT_GROUP_SHARE`` of the rows is split: its members are spread over
-    ``HOT_GROUP_SALTS`` salts and its group row is repeated once per salt, so no
-    join task receives the whole group. There are at most ``HOT_GROUP_SHARE``
-    such groups, which bounds the broadcast list of their hashes.
+    Rows are told apart by a 128-bit digest of the compared columns, so the long
+    texts among them are never shuffled. Groups with copies are found by
+    aggregation (map-side combined) and matched back to their members. A group
+    is split into as many parts as it holds ten-thousandths of all rows, so no
+    join task receives a whole large group; there are fewer than
+    ``HOT_GROUP_SHARE`` groups with several parts, which bounds their broadcast.
     """
-    hashed = cleaned.select(order, *compare).withColumn("_h", F.xxhash64(*compare))
-    sized = hashed.groupBy("_h", *compare).agg(F.min(order).alias("kept_row_index"), F.count(F.lit(1)).alias("_n"))
-    groups = sized.filter(F.col("_n") > 1)
+    cells = [x for c in compare for x in (F.col(c).isNull(), F.col(c))]
+    hashed = cleaned.select(order, *[F.xxhash64(F.lit(seed), *cells).alias(f"_h{seed}") for seed in (0, 1)])
+    groups = hashed.groupBy("_h0", "_h1").agg(F.min(order).alias("kept_row_index"), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     total = hashed.agg(F.count(F.lit(1)).alias("_total"))
-    hot = (
-        groups.crossJoin(total)
-        .filter(F.col("_n") * HOT_GROUP_SHARE > F.col("_total"))
-        .select("_h")
-        .distinct()
-        .withColumn("_hot", F.lit(True))
-    )
-    members = hashed.join(F.broadcast(hot), "_h", "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.col(order), F.lit(HOT_GROUP_SALTS))).otherwise(F.lit(0))
-    )
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(HOT_GROUP_SALTS - 1))).otherwise(F.array(F.lit(0)))
-    targets = groups.join(F.broadcast(hot), "_h", "left").select(
-        F.col("_h").alias("_t_h"),
-        *[F.col(c).alias(f"_t_{i}") for i, c in enumerate(compare)],
-        "kept_row_index",
-        F.explode(salts).alias("_t_salt"),
-    )
-    cond = [F.col("_h") == F.col("_t_h"), F.col("_salt") == F.col("_t_salt")]
-    cond += [F.col(c).eqNullSafe(F.col(f"_t_{i}")) for i, c in enumerate(compare)]
-    joined = members.join(targets, cond, "inner")
-    return joined.filter(F.col(order) != F.col("kept_row_index")).select(order, "kept_row_index")
+    targets = groups.crossJoin(total).withColumn("_parts", F.ceil(F.col("_n") * HOT_GROUP_SHARE / F.col("_total")).cast("int"))
+    hot = targets.filter(F.col("_parts") > 1).select("_h0", "_h1", "_parts")
+    members = hashed.join(F.broadcast(hot), ["_h0", "_h1"], "left").withColumn("_part", F.pmod(F.col(order), F.coalesce("_parts", F.lit(1))).cast("int"))
+    targets = targets.select("_h0", "_h1", "kept_row_index", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    return members.join(targets, ["_h0", "_h1", "_part"]).filter(F.col(order) != F.col("kept_row_index")).select(order, "kept_row_index")
 
 
 def reduce_by_key(

@@ -17,17 +17,6 @@ from ..config import METRIC_COLUMNS
 from ..functions import short_number, strip_text
 from ..sources.tables import SourceSpec
 
-EVENT_TYPES = (
-    "SCHEMA_MAPPING",
-    "COUNTRY_NORMALIZATION",
-    "CONVERSION_ERROR",
-    "RANGE_VIOLATION",
-    "NUMERIC_CLEANING",
-    "DATE_NORMALIZATION",
-    "MISSING_VALUE",
-    "DUPLICATE_RESOLUTION",
-    "CASE_NORMALIZATION",
-)
 EVENT_SCHEMA = (
     "source_dataset string, source_column string, row_index bigint, original_value string, "
     "transformed_value string, transformation_type string, reason string"
@@ -144,7 +133,7 @@ def duplicate_events(source: str, removed: DataFrame, conflicts: DataFrame) -> D
         F.lit(source).alias("source_dataset"),
         F.col("field").alias("source_column"),
         F.col("first_row").alias("row_index"),
-        F.array_join(F.transform("values", lambda v: v.cast("string")), "|").alias("original_value"),
+        F.concat("value_count", F.lit(" values")).alias("original_value"),
         F.col("selected_value").cast("string").alias("transformed_value"),
         F.lit("DUPLICATE_RESOLUTION").alias("transformation_type"),
         F.lit("repeated key with differing values").alias("reason"),

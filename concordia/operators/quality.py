@@ -70,6 +70,27 @@ def _stack_columns(spec: SourceSpec, raw: DataFrame, tokens=NULL_TOKENS) -> Data
     return raw.select(F.lit(spec.name).alias("source_dataset"), F.inline(F.array(*cells)))
 
 
+def profile_columns_by_key(spec: SourceSpec, raw: DataFrame, dictionary: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+    """Missing cells and distinct values of every raw column of one source, per resolved country.
+
+    Equal cells of a country are counted before they are shuffled by country,
+    so one that holds much of the source is not gathered row by row.
+    """
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.when(~is_missing(raw, c, tokens), _distinct_value(raw, c)).alias("value"))
+        for c in spec.raw_columns(raw)
+    ]
+    named = resolve_column(raw, spec.key, dictionary).select("country_name", F.inline(F.array(*cells)))
+    found = named.groupBy("country_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+    return found.groupBy("country_name", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        missing.alias("missing_count"),
+        (missing / F.sum("n")).alias("missing_share"),
+        F.count(F.lit(1)).alias("unique_count"),
+    ).select(F.lit(spec.name).alias("source_dataset"), "*")
+
+
 def profile_columns(sources: list[tuple[SourceSpec, DataFrame]], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per source and raw column: type, missing and distinct counts, numeric min, max and mean.
 

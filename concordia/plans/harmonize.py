@@ -138,26 +138,16 @@ class Harmonization:
         coded = attach_codes(self.combined, self.aliases, self.codes_are_small)
         return canonical_select(coded, with_row=False).orderBy(*[F.asc_nulls_last(k) for k in self.keys])
 
-    def pin_sources(self) -> Harmonization:
-        """Checkpoint every source's cleaned rows once, for runs that derive many outputs from them.
+    def pin(self, *names: str) -> Harmonization:
+        """Store the tables that several outputs read, so that each is computed once and all see the same rows.
 
-        Without it each output re-runs the row cleaning (the regular
-        expressions and the label join); with it they all read the cleaned
-        rows from the shared checkpoint folder.
+        All of them are aggregates: a row per key, conflict or source. Cleaned
+        rows are never stored; outputs of row volume stream from the source.
         """
         from ..session import materialize
 
-        self.__dict__["cleaned"] = {name: materialize(df) for name, df in self.cleaned.items()}
-        for derived in ("stacked", "reduced", "combined", "canonical", "cross_conflicts", "duplicate_conflicts",
-                        "conflict_log", "lineage_counts", "input_events", "score_after", "validation"):
-            self.__dict__.pop(derived, None)
-        return self
-
-    def pin(self) -> Harmonization:
-        """Checkpoint the canonical table so that the gate, sinks and reports all read the same rows."""
-        from ..session import materialize
-
-        self.__dict__["canonical"] = materialize(self.canonical)
+        for name in names or ("reduced", "profiles", "duplicate_conflicts", "lineage_counts", "input_events", "canonical"):
+            self.__dict__[name] = materialize(getattr(self, name))
         return self
 
     def reduction_stats(self) -> DataFrame:
@@ -223,9 +213,7 @@ class Harmonization:
         frames = [row_event_counts(self.spec(n), df) for n, df in self.cleaned.items()]
         dup = _union(
             [
-                self.cleaned[n].agg(F.count(F.lit(1)).alias("rows")).crossJoin(
-                    self.survivors(n).agg(F.count(F.lit(1)).alias("kept"))
-                ).select((F.col("rows") - F.col("kept")).alias("events"))
+                self.survivors(n).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("events"))
                 for n in self.cleaned
             ]
         ).agg(F.sum("events").alias("copies")).crossJoin(self.duplicate_conflicts.agg(F.count(F.lit(1)).alias("conf")))
@@ -270,11 +258,11 @@ class Harmonization:
     def quality_comparison(self) -> DataFrame:
         """Before and after as whole numbers, then each after-deduction."""
         before = self.score_before.select(F.lit("before").alias("item"), F.round("score", 0).alias("value"))
-        after = self.score_after
-        rows = [after.select(F.lit("after").alias("item"), F.round("score", 0).alias("value"))]
-        for d in ("missing", "duplicates", "unresolved_country", "conversion", "range", "schema"):
-            rows.append(after.select(F.lit(f"deduction_{d}").alias("item"), F.col(d).alias("value")))
-        return _union([before, *rows])
+        deductions = ("missing", "duplicates", "unresolved_country", "conversion", "range", "schema")
+        items = [("after", F.round("score", 0)), *((f"deduction_{d}", F.col(d)) for d in deductions)]
+        return before.unionByName(
+            self.score_after.select(F.inline(F.array(*[F.struct(F.lit(k).alias("item"), v.cast("double").alias("value")) for k, v in items])))
+        )
 
     def summary(self) -> DataFrame:
         """One-row run summary built from one-row aggregates; conflicts are counted over all sources."""

@@ -7,6 +7,7 @@ returns a lazy DataFrame. Sources in priority order: ``econ_export`` (0),
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ from ..config import DEFAULT_SETTINGS, Settings
 from ..functions import normalize_label
 from ..operators import entities as ent
 from ..operators.cleaning import canonical_select, clean_rows
-from ..operators.dedup import attach_codes, dedup_columns, exact_duplicates, reduce_by_key
+from ..operators.dedup import attach_codes, dedup_columns, exact_duplicates, reduce_by_key, reduction_stats
 from ..operators.ordering import with_position
 from ..operators.quality import is_missing, profile_columns as _profile_columns
+from ..operators.quality import profile_columns_by_key as _profile_by_key
 from ..operators.quality import raw_duplicate_rows, source_counts
+from ..session import materialize
 from ..sources.tables import ECON_EXPORT, HEALTH_SURVEY, INDICATOR_SOURCES, REGISTRY_FEED, read_indicator_sources, read_table
 from .harmonize import Harmonization
 
@@ -189,9 +192,17 @@ def rename_audited(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def clean_source(spark: SparkSession, folder: str) -> DataFrame:
-    """health_survey cleaned into canonical columns, one row per surviving (non-copy) row."""
+def clean_source(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """health_survey cleaned into canonical columns, one row per surviving (non-copy) row.
+
+    The source's raw profile and the log of every change are stored under
+    ``out``, or in a new run folder.
+    """
+    from .publishing import persist_reports
+    from .upload_jobs import new_run_folder
+
     h = _one_source(spark, folder, HEALTH_SURVEY)
+    persist_reports(h, out or new_run_folder(spark, "clean-source"), ("profiles", "lineage"))
     return canonical_select(h.survivors("health_survey"))
 
 
@@ -207,11 +218,20 @@ def drop_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(c, dedup_columns(c, ECON_EXPORT.extras(read_table(spark, folder, "econ_export"))))
 
 
-def merge_first_non_null(spark: SparkSession, folder: str) -> DataFrame:
-    """health_survey reduced to one row per country, each column's first non-NULL value."""
+def merge_first_non_null(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """health_survey reduced to one row per country, each column's first non-NULL value.
+
+    The numbers of repeated keys and merged rows, and the values that repeated
+    rows disagree on, are stored under ``out``, or in a new run folder.
+    """
+    from .publishing import write_counted
+    from .upload_jobs import new_run_folder
+
     h = _one_source(spark, folder, HEALTH_SURVEY)
-    survivors = h.survivors("health_survey")
-    reduced = reduce_by_key(survivors, ["country_name"], values=["year", "life_expectancy"])
+    reduced = materialize(reduce_by_key(h.survivors("health_survey"), ["country_name"], values=["year", "life_expectancy"]))
+    out = out or new_run_folder(spark, "merge-rows")
+    write_counted(reduction_stats(reduced), os.path.join(out, "reduction"))
+    write_counted(h.duplicate_conflicts, os.path.join(out, "duplicate_conflicts"))
     return attach_codes(reduced, h.aliases, h.codes_are_small).select(
         "country_name", "iso_alpha2", "iso_alpha3", "year", "life_expectancy", F.col("rows").cast("bigint").alias("rows_merged")
     )
@@ -237,31 +257,32 @@ def persist_run(h: Harmonization, out: str, table: str) -> DataFrame:
     """Carry out a whole run: keyed canonical table, then lineage, conflicts, scores, gate and summary reports.
 
     Reports are written whatever the gate says; the summary's status follows
-    the gate. Returns the canonical table as stored.
+    the gate. Returns the canonical table in key order.
     """
-    import os
-
     from .publishing import persist_reports, replace_keyed_table
 
-    h = h.pin_sources().pin()
-    stored = replace_keyed_table(h.canonical, table, list(h.keys), os.path.join(out, "tables"))
+    h.pin()
+    replace_keyed_table(h.canonical, table, list(h.keys), os.path.join(out, "tables"))
     persist_reports(h, os.path.join(out, "reports"))
-    return stored
+    return h.canonical
 
 
 def harmonize_sources(spark: SparkSession, folder: str, out: str | None = None, table: str = "harmonized_countries") -> DataFrame:
     """One trusted row per country from the three exports, ordered by country.
 
-    With ``out`` the whole run is carried out and stored there (see ``persist_run``).
+    The table and the run's reports are stored under ``out``, or in a new run
+    folder (see ``persist_run``).
     """
-    h = harmonization(spark, folder)
-    return h.canonical if out is None else persist_run(h, out, table)
+    from .upload_jobs import new_run_folder
+
+    return persist_run(harmonization(spark, folder), out or new_run_folder(spark, "harmonize"), table)
 
 
 def harmonize_table(spark: SparkSession, folder: str, out: str | None = None, table: str = "harmonized_econ_export") -> DataFrame:
-    """econ_export alone harmonized into one row per country; with ``out`` the whole run is stored."""
-    h = _one_source(spark, folder, ECON_EXPORT)
-    return h.canonical if out is None else persist_run(h, out, table)
+    """econ_export alone harmonized into one row per country, stored with its reports like ``harmonize_sources``."""
+    from .upload_jobs import new_run_folder
+
+    return persist_run(_one_source(spark, folder, ECON_EXPORT), out or new_run_folder(spark, "harmonize"), table)
 
 
 def harmonize_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +375,12 @@ def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
     return _profile_columns(read_indicator_sources(spark, folder), approximate=True).drop("column_pos", "data_type")
 
 
+def profile_columns_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing cells and distinct values of every raw column per source and country, to find where the gaps are."""
+    lookup = ent.lookup_side(ent.alias_dictionary(aliases_table(spark, folder)))
+    return reduce(lambda a, b: a.unionByName(b), [_profile_by_key(spec, raw, lookup) for spec, raw in read_indicator_sources(spark, folder)])
+
+
 def missing_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells of each raw source and their share of all its cells."""
     frames = [source_counts(spec, raw, None) for spec, raw in read_indicator_sources(spark, folder)]
@@ -449,12 +476,12 @@ def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
 # -- lineage and summary ------------------------------------------------------
 def lineage_log(spark: SparkSession, folder: str) -> DataFrame:
     """Cell-level log of every transformation of every source."""
-    return harmonization(spark, folder).pin_sources().lineage()
+    return harmonization(spark, folder).lineage()
 
 
 def lineage_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lineage events per transformation type."""
-    return harmonization(spark, folder).pin_sources().lineage_counts
+    return harmonization(spark, folder).lineage_counts
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,7 +490,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     Its duplicate-conflict count is that of the ``duplicate_conflicts`` job,
     which reports the health survey's repeated keys.
     """
-    return harmonization(spark, folder).pin_sources().summary()
+    return harmonization(spark, folder).pin().summary()
 
 
 def source_contributions(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,13 @@ so auditing thousands of runs costs one scan and one shuffle of partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import CANONICAL_COLUMNS, Thresholds
 from ..functions import nan_to_null
 from ..operators.dedup import duplicate_stats as _duplicate_stats
+from ..operators.ordering import with_position
 from ..operators.validation import gate_status, validation_checks
 from ..sources.tables import SourceSpec, read_table
 from .harmonize import Harmonization
@@ -128,13 +129,10 @@ def audit_published_runs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def file_order(df: DataFrame, name: str = "_file_order") -> DataFrame:
-    """Add a bigint that orders rows as stored: by file, then by row within the file."""
-    tagged = df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_pos"))
-    files = tagged.select("_path").distinct()
-    ranked = files.select("_path", (F.row_number().over(Window.orderBy("_path")) - 1).alias("_file"))
-    out = tagged.join(F.broadcast(ranked), "_path")
-    return out.withColumn(name, F.shiftleft(F.col("_file").cast("bigint"), 40) + F.col("_pos")).drop("_path", "_pos", "_file")
+def file_order(located: DataFrame, name: str = "_file_order") -> DataFrame:
+    """Turn ``_path`` and ``_pos`` into a bigint that orders rows as stored: by file, then by row within the file."""
+    files = with_position(located.select("_path").distinct(), [F.asc("_path")], "_file")
+    return located.join(files, "_path").withColumn(name, F.shiftleft("_file", 40) + F.col("_pos")).drop("_path", "_pos", "_file")
 
 
 STORED_SOURCE = SourceSpec(
@@ -148,9 +146,44 @@ STORED_SOURCE = SourceSpec(
 
 def reharmonize_published(spark: SparkSession, folder: str) -> DataFrame:
     """The newest stored run fed back in as a source and harmonized again, codes re-resolved."""
-    s = file_order(stored_runs(spark, folder))
-    rows = newest_rows(s).select(
+    located = stored_runs(spark, folder).select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_pos"))
+    rows = file_order(newest_rows(located)).select(
         "_file_order", "country_name", "gdp", "population", "year", "life_expectancy"
     )
     aliases = read_table(spark, folder, "country_aliases")
     return Harmonization([(STORED_SOURCE, rows)], aliases).canonical
+
+
+CHANGE_FIELDS = ("gdp", "population", "year", "life_expectancy")
+
+
+def published_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each stored run changed against the run before it, by time of storage.
+
+    One row per country that was added or removed, or that a run holds more
+    than once (``ambiguous``), with the field ``*``; otherwise one row per value
+    that differs. A missing country name is '', NaN is NULL.
+    """
+    stored = stored_runs(spark, folder)
+    runs = with_position(stored.groupBy("run_id").agg(F.max("published_at").alias("published_at")), [F.asc("published_at"), F.asc("run_id")], "_at")
+    steps = runs.select("run_id", "_at").join(runs.select(F.col("run_id").alias("previous_run_id"), (F.col("_at") + 1).alias("_at")), "_at").drop("_at")
+    values = [F.first(nan_to_null(F.col(c).cast("double"))).alias(c) for c in CHANGE_FIELDS]
+    held = stored.groupBy("run_id", F.coalesce("country_name", F.lit("")).alias("country_name")).agg(F.count(F.lit(1)).alias("n"), *values)
+    row = F.struct("n", *CHANGE_FIELDS)
+    sides = held.join(steps, "run_id").select("run_id", "previous_run_id", "country_name", row.alias("new"), F.lit(None).alias("old")).unionByName(
+        held.withColumnRenamed("run_id", "previous_run_id").join(steps, "previous_run_id").select("run_id", "previous_run_id", "country_name", F.lit(None).alias("new"), row.alias("old"))
+    )
+    both = sides.groupBy("run_id", "previous_run_id", "country_name").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+
+    def change(field: str, kind: str, old, new):
+        return F.struct(F.lit(field).alias("field"), F.lit(kind).alias("change"), old.cast("double").alias("old_value"), new.cast("double").alias("new_value"))
+
+    none = F.lit(None)
+    differing = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), change(c, "changed", F.col(f"old.{c}"), F.col(f"new.{c}"))) for c in CHANGE_FIELDS]
+    changes = (
+        F.when(F.col("old").isNull(), F.array(change("*", "added", none, none)))
+        .when(F.col("new").isNull(), F.array(change("*", "removed", none, none)))
+        .when((F.col("old.n") > 1) | (F.col("new.n") > 1), F.array(change("*", "ambiguous", none, none)))
+        .otherwise(F.array_compact(F.array(*differing)))
+    )
+    return both.select("run_id", "previous_run_id", "country_name", F.inline(changes))

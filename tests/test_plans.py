@@ -17,19 +17,19 @@ def _plan(df):
 
 
 def test_label_lookup_is_broadcast(spark, folder):
-    plan = _plan(indicator_jobs.harmonize_sources(spark, folder))
+    plan = _plan(indicator_jobs.harmonization(spark, folder).canonical)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("job", ["harmonize_sources", "lineage_log", "profile_columns", "validation_gate", "conflict_log"])
+@pytest.mark.parametrize("job", ["lineage_log", "profile_columns", "validation_gate", "conflict_log"])
 def test_no_python_in_the_plan(spark, folder, job):
     plan = _plan(getattr(indicator_jobs, job)(spark, folder))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_reduction_uses_hash_aggregation(spark, folder):
-    plan = _plan(indicator_jobs.harmonize_sources(spark, folder))
+    plan = _plan(indicator_jobs.harmonization(spark, folder).canonical)
     assert "HashAggregate" in plan
     assert "SortAggregate" not in plan.split("BroadcastExchange")[0]
 
