@@ -88,3 +88,16 @@ def test_pipeline_stages(spark, data_dir, name):
     assert rest.count() == docs.count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, first.limit(0), folder).count() == 0
+
+
+def test_word_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    from concordia.llm.byte_pairs import tokenizer_file
+    from concordia.llm.token_files import WordTokens
+
+    content = tokenizer_file("word_bpe_49k.json")
+    library, words = Tokenizer.from_str(content), WordTokens(content)
+    texts = ["", "Don't stop, a.b C;", "x<|startoftext|>y <|ENDOFTEXT|> <|endoftext|>", "<|endoftext|", "caf́e ́ a　b", "stop, again stop"]
+    for _ in range(2):
+        assert [x.tolist() for x in words.encode([t.encode() for t in texts])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
