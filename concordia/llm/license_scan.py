@@ -1,7 +1,7 @@
 """Find licences by their sentences.
 
-A text is cut into sentences, which are normalised and looked up among known
-licence sentences. The identifiers found, in order, are then matched against
+Known licence sentences are looked for wherever a sentence or a line of a text
+begins; only their words count, not the marks and line breaks between them. The identifiers found, in order, are then matched against
 rules: a rule is a sequence of identifiers that stands for a licence, and the
 rule that explains the most sentences from one place on wins.
 """
@@ -9,6 +9,7 @@ rule that explains the most sentences from one place on wins.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ SENTENCES = {
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "apache-short": "licensed under the apache license version N",
+    "apache-named": "licensed under the apache license version N the license",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "gpl-short": "this work is licensed under the gnu general public license version N",
@@ -42,6 +44,9 @@ RULES = [
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("released-under-mit",)),
     ("MIT", ("licensed-under-mit",)),
+    ("Apache", ("apache-named", "apache-compliance", "apache-copy")),
+    ("Apache", ("apache-named", "apache-compliance")),
+    ("Apache", ("apache-named",)),
     ("Apache", ("apache-short", "apache-compliance", "apache-copy")),
     ("Apache", ("apache-short", "apache-compliance")),
     ("Apache", ("apache-short",)),
@@ -55,8 +60,10 @@ RULES = [
     ("public domain", ("public-domain",)),
 ]
 
-_BREAK = re.compile(r"(?<=[.!?:;])\s+|\n[ \t\r]*\n|(?<=[.!?])$", re.M)
-_LINE = re.compile(r"\n")
+#: Where a sentence or a line begins, up to its first word.
+_START = re.compile(r"[\n.!?:;](?:(?<=\n)|(?=\s))\s*+")
+#: What may follow the last word of a sentence or a line.
+_END = r"(?![a-z\d])[^a-z\d\n]*?(?:[.!?:;](?=\s|\Z)|(?=\n|\Z))"
 _NUMBER = re.compile(r"\d+(?:\.\d+)*")
 _OTHER = re.compile(r"[^a-z0-9N]+")
 
@@ -67,38 +74,31 @@ def normalised(sentence: str) -> tuple[str, str]:
     return _OTHER.sub(" ", _NUMBER.sub("N", sentence.lower())).strip(), numbers[0] if numbers else ""
 
 
-def _sentences(text: str):
-    """Start, end and content of each sentence; a line that is one by itself is also tried alone."""
-    at = 0
-    for match in [*_BREAK.finditer(text), None]:
-        end = match.start() if match else len(text)
-        if end > at:
-            yield at, end, text[at:end]
-        at = match.end() if match else end
+def sentence_pattern(forms: Iterable[str]) -> re.Pattern:
+    """Matches each known sentence in lower-case text, whatever marks and line breaks stand between its words."""
+    words = (r"[^a-z\d]++".join(re.escape(word).replace("N", _NUMBER.pattern) for word in form.split()) for form in sorted(forms, key=len, reverse=True))
+    return re.compile(f"(?:{'|'.join(words)}){_END}")
 
 
-def find_licences(text: str, sentences: dict[str, str], starts: frozenset[str], rules: dict[tuple[str, ...], str]) -> list[dict]:
+def _lower(text: str) -> str:
+    """Lower case with every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower()[0] for c in text)
+
+
+def find_licences(text: str, sentences: dict[str, str], pattern: re.Pattern, rules: dict[tuple[str, ...], str]) -> list[dict]:
     """Licences in one text: licence, version, the rule's sentence identifiers, and where they begin and end.
 
-    ``sentences`` maps normalised sentences to identifiers, ``starts`` holds
-    their first words, ``rules`` maps identifier sequences to licences.
+    ``sentences`` maps normalised sentences to identifiers, ``pattern`` matches
+    them, ``rules`` maps identifier sequences to licences. A known sentence may
+    hold colons and semicolons, and itself begin after one.
     """
-    found = []
-    for start, end, sentence in _sentences(text):
-        tries = [(start, end, sentence)]
-        if "\n" in sentence:
-            edge = start
-            for line in _LINE.split(sentence):
-                tries.append((edge, edge + len(line), line))
-                edge += len(line) + 1
-        for a, b, part in tries:
-            word = part.lstrip().split(None, 1)[:1]
-            if word and word[0].lower() in starts:
-                form, version = normalised(part)
-                if form in sentences:
-                    found.append((sentences[form], version, a, b))
-                    if b - a == end - start:
-                        break
+    found, lower, done = [], "\n" + _lower(text), 0
+    for start in _START.finditer(lower):
+        if start.end() >= done and (match := pattern.match(lower, start.end())):
+            form, version = normalised(match[0])
+            found.append((sentences[form], version, match.start() - 1, match.end() - 1))
+            done = match.end()
     longest, out, k = max(map(len, rules), default=0), [], 0
     while k < len(found):
         for size in range(min(longest, len(found) - k), 0, -1):
@@ -121,7 +121,7 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
     Repeated rows are scanned each.
     """
     known = {form: name for name, form in sentences.items()}
-    starts = frozenset(form.split(" ", 1)[0] for form in known)
+    pattern = sentence_pattern(known)
     ordered = {tuple(names): licence for licence, names in reversed(rules)}
 
     def scan(batches):
@@ -129,7 +129,7 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
         for batch in batches:
             rows, found = [], []
             for k, text in enumerate(batch.column(1)):
-                new = find_licences(text.as_py(), known, starts, ordered) if text.is_valid else []
+                new = find_licences(text.as_py(), known, pattern, ordered) if text.is_valid else []
                 rows += [k] * len(new)
                 found += new
             ids = batch.column(0).take(pa.array(rows, pa.int64()))

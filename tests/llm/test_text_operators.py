@@ -165,3 +165,27 @@ def test_licences(spark, empty):
     found = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.licence, r.version, len(r.sentences)) for r in found) == [(1, "MIT", None, 4), (2, "Apache", "2.0", 1)]
     assert license_scan.scan_licences(empty).count() == 0
+
+
+def test_standard_notices():
+    gpl = (
+        "Copyright (C) 2020 A. Name\n\nThis program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n\n"
+        "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU General Public License for more details.\n"
+    )
+    apache = (
+        "Copyright 2020 A. Name\n\nLicensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\n"
+        "Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an \"AS IS\" BASIS,\nWITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\n"
+    )
+    bsd = (
+        "Copyright (c) 2020, A. Name\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n"
+    )
+    for text, expected in ((apache, ("Apache", "2.0", 3)), (gpl.format(";", ";", 2), ("GPL", "2", 2)), (gpl.format(":", ",", 3), ("GPL", "3", 2)), (bsd, ("BSD", None, 1))):
+        assert [(x["licence"], x["version"], len(x["sentences"])) for x in licences(text)] == [expected]
+    assert licences("License: released under the MIT License; see below")[0]["licence"] == "MIT"
+    assert licences("It is not released under the MIT License.") == licences("Released under the MIT License or not") == []
+
+
+def licences(text):
+    known = {form: name for name, form in license_scan.SENTENCES.items()}
+    return license_scan.find_licences(text, known, license_scan.sentence_pattern(known), {names: licence for licence, names in license_scan.RULES})
