@@ -60,8 +60,8 @@ RULES = [
     ("public domain", ("public-domain",)),
 ]
 
-#: Where a sentence or a line begins, up to its first word.
-_START = re.compile(r"[\n.!?:;](?:(?<=\n)|(?=\s))\s*+")
+#: Where a sentence or a line begins, up to its first word; comment signs, bullets and quote marks may come first.
+_START = re.compile(r"[\n.!?:;](?:(?<=\n)|(?=\s))[^a-z\d]*+")
 #: What may follow the last word of a sentence or a line.
 _END = r"(?![a-z\d])[^a-z\d\n]*?(?:[.!?:;](?=\s|\Z)|(?=\n|\Z))"
 _NUMBER = re.compile(r"\d+(?:\.\d+)*")

@@ -186,6 +186,11 @@ def test_standard_notices():
     assert licences("It is not released under the MIT License.") == licences("Released under the MIT License or not") == []
 
 
+def test_notices_in_comments_and_quotes():
+    for text in ("# Licensed under the Apache License, Version 2.0.", "/*\n * Licensed under the Apache License,\n * Version 2.0.\n */", '"Licensed under the Apache License, Version 2.0."'):
+        assert [(x["licence"], x["version"]) for x in licences(text)] == [("Apache", "2.0")]
+
+
 def licences(text):
     known = {form: name for name, form in license_scan.SENTENCES.items()}
     return license_scan.find_licences(text, known, license_scan.sentence_pattern(known), {names: licence for licence, names in license_scan.RULES})
