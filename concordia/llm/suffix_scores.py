@@ -1,17 +1,19 @@
-"""Score documents with a probabilistic suffix tree learned from the corpus.
-
-A text is read as its lower-cased words, spelled byte by byte, each followed by
-a space, and an end mark. The tree keeps contexts of up to ``DEPTH`` bytes that
-are frequent enough and whose next byte is distributed differently from what
-the shorter context says. Scoring runs an automaton whose states are the
-longest kept suffixes of what came before. Its probability of a word as spelled
-smooths the counts of whole words in the training documents, so words never
-seen, or seen rarely, are judged by how they look.
+"""Score documents with probabilistic suffix trees learned from the corpus.
+
+One tree predicts each word of a text from up to ``WORDS_BEFORE`` words before
+it, the other spells a word from up to ``BYTES_BEFORE`` bytes before each byte,
+so words never seen are judged by how they look. A context is kept if it occurs
+``LEAST_COUNT`` times and what follows it is distributed differently from what
+follows the next shorter context; both trees therefore grow with the corpus.
+
+Counts and contexts stay in tables. Texts are read in parts; each part sends its
+distinct strings of symbols to where they are added up, and gets back the totals
+and the kept contexts of its own strings only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,163 +21,180 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .byte_pairs import spread
 from .storage import text_volume, written
-from .words import LOWER, pieces, rolling_sums, span_hashes, text_bytes, word_spans
+from .words import LOWER, mixed, pieces, rolling_sums, span_hashes, text_bytes, word_spans
 
-DEPTH = 4
-#: Share of all training bytes that a context must precede; it bounds the tree at DEPTH / LEAST_SHARE contexts.
-LEAST_SHARE = 1e-4
-#: Divergence, in nats, of a context's next-byte distribution from its parent's that makes it worth keeping.
+WORDS_BEFORE = 2
+BYTES_BEFORE = 4
+#: Times that a context must occur in training.
+LEAST_COUNT = 8
+#: Divergence, in nats, of what follows a context from what follows the next shorter one that makes it worth keeping.
 LEAST_DIVERGENCE = 0.01
 #: Bytes of text that are counted and looked up together.
-GROUP_BYTES = 24 << 20
-_SPACE, _END = 0x20, 0x0A
-#: Stands for the end of a document among hashes of words.
-_END_WORD = np.uint64(1)
-
-
-def spelled(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts as the model reads them, each after ``DEPTH`` end marks; the place of each text, and of each token, an end being one."""
-    sizes = np.insert(ends - starts + 1, np.cumsum(counts), 1)
-    row = np.repeat(np.arange(len(counts)), counts + 1)
-    at = np.cumsum(sizes) - sizes + (row + 1) * DEPTH
-    text = np.full(int(sizes.sum()) + len(counts) * DEPTH, _SPACE, np.uint8)
-    last = np.cumsum(counts + 1) - 1
-    edge = np.concatenate([[0], at[last] + 1])
-    for k in range(DEPTH):
-        text[edge[:-1] + k] = _END
-    text[at[last]] = _END
-    bounds = np.stack([starts, ends], axis=1).ravel()
-    long = np.repeat(np.delete(at, last) - np.cumsum(ends - starts) + (ends - starts), ends - starts)
-    text[np.arange(len(long)) + long] = spread(raw, bounds, np.arange(0, len(bounds), 2))
-    return text, edge, at
-
-
-def _read(column: pa.ChunkedArray | pa.Array):
-    """Pieces of a text column: first row, last row, word hashes, words per row, and what ``spelled`` gives."""
-    data, offsets = text_bytes(column)
+GROUP_BYTES = 4 << 20
+#: Symbols that open and close a text or a word.
+_START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Level of the rows that hold sums over all training documents, and their keys.
+_WHOLE = -1
+_TOKENS, _DIFFERENT, _ONCE, _BYTES, _BYTE_LOGS = range(5)
+
+
+class Strings(NamedTuple):
+    """Sequences of symbols side by side, and their strings of 1, 2, ... symbols.
+
+    ``places`` are those of the symbols to predict, ``weight`` says how often
+    training holds each place. By length, ``distinct`` has the strings' hashes
+    in order and ``which`` the string that ends at each place. No string reaches
+    back beyond the start of its sequence.
+    """
+
+    places: np.ndarray
+    weight: np.ndarray
+    distinct: list[np.ndarray]
+    which: list[np.ndarray]
+
+
+def _ranked(values: np.ndarray, few: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the place of each value among them; hashing is faster than sorting if ``few`` are distinct."""
+    if not few:
+        found, rank = np.unique(values, return_inverse=True)
+        return found, rank.astype(np.int32)
+    coded = pa.array(values).dictionary_encode()
+    found = coded.dictionary.to_numpy()
+    order = np.argsort(found)
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    place = rank[coded.indices.to_numpy()]
+    found = found[order]
+    del coded
+    pa.default_memory_pool().release_unused()
+    return found, place
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte, all lowest bytes first, so that the zeros of small values compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(value: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def strings(symbols: np.ndarray, counts: np.ndarray, weight: np.ndarray, before: int) -> Strings:
+    """The strings of up to ``before`` + 1 symbols in sequences of ``counts`` symbols each."""
+    last = np.cumsum(counts + 2) - 1
+    first = last - counts - 1
+    key = np.zeros(int((counts + 2).sum()), np.uint64)
+    inner = np.ones(len(key), bool)
+    inner[first] = inner[last] = False
+    key[inner], key[first], key[last] = symbols, _START, _END
+    own, distinct, which = key, [], []
+    for k in range(before + 1):
+        if k:
+            key = np.concatenate([key[:1], mixed(key[:-1] * _STEP + own[1:])])
+            key[first] = _START
+        found, place = _ranked(key, few=not k or 4 * len(distinct[-1]) < len(key))
+        distinct.append(found)
+        which.append(place)
+    inner[last] = True
+    return Strings(np.flatnonzero(inner), np.repeat(weight, counts + 2), distinct, which)
+
+
+def _read(texts: pa.Table) -> tuple[Strings, Strings, np.ndarray]:
+    """Strings of words, strings of bytes in each different word, and words per text."""
+    data, offsets = text_bytes(texts["text"])
+    found = []
     for first, last in pieces(offsets):
-        raw, bounds = LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
-        starts, ends, counts = word_spans(raw, bounds)
-        yield first, last, span_hashes(rolling_sums(raw), starts, ends), counts, *spelled(raw, starts, ends, counts)
-
-
-def _sum_by(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sum of their values, or their number."""
-    order = np.argsort(keys, kind="stable") if values is not None else None
-    keys = np.sort(keys) if order is None else keys[order]
-    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    sums = np.diff(np.append(at, len(keys))) if order is None else np.add.reduceat(values[order], at) if len(at) else np.zeros(0, np.int64)
-    return keys[at], sums.astype(np.int64)
-
-
-def _gathered(docs: DataFrame) -> DataFrame:
-    """Counts from all documents: words by part of the corpus (key, n in training texts), and strings of DEPTH + 1 bytes, which have part null."""
-
-    def count(batches):
-        for batch in batches:
-            part, train = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            for p in np.unique(part):
-                own = np.flatnonzero(part == p)
-                words, strings = [], []
-                for first, last, hashes, counts, text, edge, _ in _read(batch.column(2).take(pa.array(own))):
-                    seen = train[own[first:last]]
-                    words += [_sum_by(hashes, np.repeat(seen, counts).astype(np.int64)), (np.array([_END_WORD]), np.array([seen.sum()]))]
-                    codes = np.zeros(len(text) - DEPTH, np.int64)
-                    for k in range(DEPTH + 1):
-                        codes = (codes << 8) | text[k : k + len(codes)]
-                    real = np.repeat(seen, np.diff(edge))
-                    for k in range(DEPTH):
-                        real[edge[:-1] + k] = False
-                    strings.append(_sum_by(codes[real[DEPTH:]]))
-                for found, where in ((words, p), (strings, None)):
-                    keys, n = _sum_by(*(np.concatenate(x) for x in zip(*found, strict=True)))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), p), pa.int32()) if where is not None else pa.nulls(len(keys), pa.int32()), pa.array(keys.view(np.int64)), pa.array(n)], ["part", "key", "n"])
-
-    return docs.select("_part", "_train", "text").repartition("_part").mapInArrow(count, "part int, key bigint, n bigint")
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The automaton: the next state, and the log10 probability, for each state and byte; and the usual log10 probability of a byte in training."""
-
-    steps: np.ndarray
-    logs: np.ndarray
-    usual: float
-
-    def tokens(self, text: np.ndarray, at: np.ndarray, width: int = 256) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token as spelled, given what came before it, and the token's bytes.
-
-        A state depends on the last ``DEPTH`` bytes only, so all stretches of
-        ``width`` bytes are read side by side, each from that many bytes ahead.
-        """
-        columns = -(-len(text) // width)
-        padded = np.full(columns * width + DEPTH, _END, np.uint8)
-        padded[DEPTH : DEPTH + len(text)] = text
-        state, out = np.zeros(columns, np.int32), np.zeros((columns, width), np.float32)
-        starts = np.arange(columns) * width
-        for k in range(width + DEPTH):
-            byte = padded[starts + k]
-            if k >= DEPTH:
-                out[:, k - DEPTH] = self.logs[state, byte]
-            state = self.steps[state, byte]
-        sums = np.concatenate([[0], np.cumsum(out.ravel()[: len(text)], dtype=float)])
-        # Marks ahead of a text lie between its first token and the token before, and count for neither.
-        ends = np.append(at[1:], len(text))
-        ends = np.where(text[ends - 1] == _END, at + 1, ends)
-        return sums[ends] - sums[at], ends - at
-
-
-def grow_tree(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray, least: float = LEAST_DIVERGENCE) -> SuffixTree:
-    """Build the tree from counts of the bytes that follow each frequent context.
-
-    A context is the number that its bytes form, oldest first. Its distribution
-    is its counts plus the parent's distribution, weighed by how many different
-    bytes follow.
+        raw = LOWER[data[offsets[first] : offsets[last]]]
+        starts, ends, counts = word_spans(raw, offsets[first : last + 1] - offsets[first])
+        found.append((span_hashes(rolling_sums(raw), starts, ends), starts + offsets[first], ends - starts, counts))
+    hashes, starts, sizes, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+    train = texts["_train"].to_numpy().astype(np.int64)
+    words = strings(hashes, counts, train, WORDS_BEFORE)
+    which = np.delete(words.which[0][words.places], np.cumsum(counts + 1) - 1)
+    # Start and end are spelled without letters, and never used.
+    begin, size = np.zeros((2, len(words.distinct[0])), np.int64)
+    begin[which], size[which] = starts, sizes
+    letters = LOWER[data[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]]
+    uses = np.bincount(which, np.repeat(train, counts), len(size)).astype(np.int64)
+    return words, strings(_LETTERS[letters], size, uses, BYTES_BEFORE), counts
+
+
+def _counted(rows: DataFrame, shares: int) -> DataFrame:
+    """How often training has each string of each part: totals in the order of the part's hashes, by level and share of the range of hashes."""
+    edges = np.array([k * 2**64 // shares for k in range(1, shares)], np.uint64)
+
+    def count(texts: pa.Table) -> pa.Table:
+        part, out = texts["_part"][0].as_py(), []
+        words, spelled, _ = _read(texts)
+        for level, (s, k) in enumerate([(s, k) for s in (words, spelled) for k in range(len(s.distinct))]):
+            n = np.bincount(s.which[k], s.weight, len(s.distinct[k])).astype(np.int64)
+            cuts = [0, *np.searchsorted(s.distinct[k], edges), len(n)]
+            out += [(part, level, share, _packed(np.diff(s.distinct[k][a:b], prepend=np.uint64(0))), _packed(n[a:b])) for share, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["_part", "level", "share", "keys", "n"])
+
+    def add(sent: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent["keys"]]
+        _, which = _ranked(np.concatenate(keys), few=not 0 < sent["level"][0].as_py() <= WORDS_BEFORE)
+        totals = np.bincount(which, np.concatenate([_unpacked(x, np.int64) for x in sent["n"]])).astype(np.int64)[which]
+        answers = [_packed(x) for x in np.split(totals, np.cumsum([len(x) for x in keys])[:-1])]
+        return sent.select(["_part", "level", "share"]).append_column("totals", pa.array(answers, pa.binary()))
+
+    sent = rows.groupBy("_part").applyInArrow(count, "_part int, level int, share int, keys binary, n binary")
+    return sent.groupBy("level", "share").applyInArrow(add, "_part int, level int, share int, totals binary")
+
+
+def _totals(answers: pa.Table) -> list[np.ndarray]:
+    """Totals of a part's strings by level."""
+    found = [[] for _ in range(WORDS_BEFORE + BYTES_BEFORE + 2)]
+    for level, share, totals in zip(answers["level"].to_pylist(), answers["share"].to_pylist(), answers["totals"], strict=True):
+        if share is not None:
+            found[level].append((share, _unpacked(totals, np.int64)))
+    return [np.concatenate([x for _, x in sorted(level, key=lambda x: x[0])]) for level in found]
+
+
+def _contexts(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """A part's frequent contexts: their total, and the part's share in the log likelihood ratio to the shorter context and in the number of different symbols that follow."""
+    part, totals, out = texts["_part"][0].as_py(), _totals(answers), []
+    words, spelled, _ = _read(texts)
+    for s, base in ((words, 0), (spelled, WORDS_BEFORE + 1)):
+        at, w = s.places, s.weight[s.places]
+        seen = [np.maximum(totals[base + k][s.which[k]], 1) for k in range(len(s.which))]
+        for k in range(1, len(seen)):
+            ratio = np.log(seen[k][at] / seen[k - 1][at - 1]) - np.log(seen[k - 1][at] / (seen[k - 2][at - 1] if k > 1 else 1))
+            context, size = s.which[k - 1][at - 1], len(s.distinct[k - 1])
+            use = np.flatnonzero((np.bincount(context, minlength=size) > 0) & (totals[base + k - 1] >= LEAST_COUNT))
+            out.append((np.full(len(use), base + k), s.distinct[k - 1][use].view(np.int64), totals[base + k - 1][use], np.bincount(context, w * ratio, size)[use], np.bincount(context, w / seen[k][at], size)[use]))
+        sums = {_TOKENS: w, _DIFFERENT: w / seen[0][at], _ONCE: w * (seen[0][at] == 1)} if s is words else {_BYTES: w, _BYTE_LOGS: w * np.log10(seen[-1][at] / seen[-2][at - 1])}
+        out.append((np.full(len(sums), _WHOLE), np.array(list(sums)), np.zeros(len(sums), np.int64), np.zeros(len(sums)), np.array([x.sum() for x in sums.values()], float)))
+    level, key, n, logs, kinds = (np.concatenate(x) for x in zip(*out, strict=True))
+    return pa.table([pa.array(np.full(len(key), part), pa.int32()), pa.array(level, pa.int32()), key, n, logs, kinds], ["_part", "level", "key", "n", "logs", "kinds"])
+
+
+def _chances(s: Strings, totals: list[np.ndarray], kinds: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
+    """Probability of each symbol after its longest kept context; ``chance`` is the one without context.
+
+    Each kept context adds the probability by the shorter one to its counts,
+    weighed by how many different symbols follow.
     """
-    order = np.lexsort((context, depth))
-    depth, context, byte, n = (x[order] for x in (depth, context, byte, n))
-    new = np.flatnonzero(np.concatenate([[True], (depth[1:] != depth[:-1]) | (context[1:] != context[:-1])])) if len(n) else np.zeros(0, np.int64)
-    even = np.full(256, 1 / 256)
-    known, kept, usual, read = {}, {b"": even}, 0.0, 0
-    for a, b in zip(new, np.append(new[1:], len(n))[: len(new)], strict=True):
-        d, value = int(depth[a]), int(context[a])
-        parent = known[d - 1, value & ((1 << 8 * (d - 1)) - 1)] if d else even
-        total, kinds = n[a:b].sum(), b - a
-        own = parent * kinds
-        own[byte[a:b]] += n[a:b]
-        share = n[a:b] / total
-        known[d, value] = parent
-        if d == 0 or (share * np.log(share / parent[byte[a:b]])).sum() >= least:
-            known[d, value] = kept[value.to_bytes(d, "big")] = own / (total + kinds)
-        if d == DEPTH:
-            usual, read = usual + (n[a:b] * np.log10(known[d, value][byte[a:b]])).sum(), read + total
-    states = sorted({name[:k] for name in kept for k in range(len(name) + 1)}, key=lambda s: (len(s), s))
-    number = {name: k for k, name in enumerate(states)}
-    steps, logs, back = np.zeros((len(states), 256), np.int32), np.zeros((len(states), 256), np.float32), np.zeros(len(states), np.int64)
-    for k, name in enumerate(states):
-        if name:
-            before = number[name[:-1]]
-            back[k] = 0 if len(name) == 1 else steps[back[before], name[-1]]
-            steps[k] = steps[back[k]]
-        logs[k] = np.log10(kept[name]) if name in kept else logs[back[k]]
-        # Longer states are not entered yet, so each one writes itself into the row that leads to it.
-        for child in range(256):
-            if (to := number.get(name + bytes([child]))) is not None:
-                steps[k, child] = to
-    return SuffixTree(steps, logs, usual / read if read else float(np.log10(even[0])))
-
-
-def _learned(counts: DataFrame) -> SuffixTree:
-    """The tree from the counted strings: shorter contexts are sums over longer ones, and only frequent ones reach the driver."""
-    strings = counts.where("part is null")
-    total = strings.agg(F.sum("n")).first()[0] or 0
-    levels = strings.withColumn("depth", F.explode(F.array(*map(F.lit, range(DEPTH + 1)))))
-    summed = levels.groupBy("depth", F.expr("shiftright(key, 8) & (shiftleft(1L, 8 * depth) - 1)").alias("context"), F.expr("key & 255").alias("byte")).agg(F.sum("n").alias("n"))
-    frequent = summed.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(LEAST_SHARE * total, 2)).drop("all")
-    found = summed.join(frequent, ["depth", "context"]).toArrow()
-    return grow_tree(*(found[c].to_numpy().astype(np.int64) for c in ("depth", "context", "byte", "n")))
+    for k in range(1, len(s.which)):
+        context = s.which[k - 1][s.places - 1]
+        weight = kinds[k - 1][context]
+        chance = np.where(weight > 0, (totals[k][s.which[k][s.places]] + weight * chance) / np.maximum(totals[k - 1][context] + weight, 1), chance)
+    return chance
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``written``, after which Spark gives up the shuffle files that led to the stored rows."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return written(df)
+    finally:
+        conf.set(name, before)
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -185,45 +204,54 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     words, with A-Z in lower case, and one end per document; n_known of them
     occur in training documents, which have train_tokens in all. ``base_score``
     adds up log10((c + 1) / (N + V + 1)) over the tokens, c being a token's count,
-    N all and V the different tokens in training. ``score`` is the model's log10
-    probability of the text. A known token's count is smoothed with V times its
-    probability by the suffix tree. Unknown words together are as likely as
-    words that training saw once, as they are one more token to the base score;
-    one that is spelled less likely than usual text of its length is less
-    likely by that much. A null text counts as empty.
+    N all and V the different tokens in training. ``score`` is the log10
+    probability of the text by the suffix tree of words. Without context, unknown
+    words together are as likely as words that training saw once; one that is
+    spelled less likely than usual text of its length is less likely by that
+    much. A null text counts as empty.
     """
     parts = text_volume(docs) // GROUP_BYTES + 1
     rows = docs.select("doc_id", F.coalesce(train, F.lit(True)).alias("_train"), "text", F.expr(f"cast(pmod(xxhash64(doc_id), {parts}) as int)").alias("_part"))
-    counts = written(_gathered(rows))
-    tree = docs.sparkSession.sparkContext.broadcast(_learned(counts))
-    words = written(counts.where("part is not null").groupBy("key").agg(F.sum("n").alias("c")).where("c > 0"))
-    whole = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).first()
-    unseen = (whole["once"] + 1) / (whole["n"] + whole["v"] + 1)
-    asked = counts.where("part is not null").select(F.col("part").alias("_part"), "key").distinct().join(words, "key")
+    counted = _stored(_counted(rows, parts // 2 + 1))
+    contexts = _stored(rows.groupBy("_part").cogroup(counted.groupBy("_part")).applyInArrow(_contexts, "_part int, level int, key bigint, n bigint, logs double, kinds double"))
+    whole = {r["key"]: r["all"] for r in contexts.where(F.col("level") == _WHOLE).groupBy("key").agg(F.sum("kinds").alias("all")).collect()}
+    n, v, once, n_bytes, byte_logs = (whole.get(k, 0.0) for k in range(5))
+    n, v, once = round(n), round(v), round(once)
+    unseen, usual = (once + 1) / (n + v + 1), byte_logs / max(n_bytes, 1)
+    # The shortest contexts are compared with counts without context, whose sum is known only now.
+    rest = F.when(F.col("level") == 1, float(np.log(max(n, 1)))).when(F.col("level") == WORDS_BEFORE + 2, float(np.log(max(n_bytes, 1)))).otherwise(0.0)
+    real = contexts.where(F.col("level") != _WHOLE)
+    tree = real.groupBy("level", "key").agg(F.max("n").alias("n"), F.sum("logs").alias("logs"), F.sum("kinds").alias("kinds")).where(F.col("logs") / F.col("n") + rest >= LEAST_DIVERGENCE)
+    asked = real.select("_part", "level", "key").join(tree.select("level", "key", "kinds"), ["level", "key"])
+    answers = counted.unionByName(asked, allowMissingColumns=True)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        order = np.argsort(keys := answers["key"].to_numpy().view(np.uint64))
-        keys, c = np.append(keys[order], np.uint64(2**64 - 1)), np.append(answers["c"].to_numpy()[order], 0)
-        out = [[], [], [], []]
-        for _, _, hashes, counts, text, _, at in _read(texts["text"]):
-            hashes = np.insert(hashes, np.cumsum(counts), _END_WORD)
-            found = np.searchsorted(keys, hashes)
-            seen = np.where(keys[found] == hashes, c[found], 0)
-            n, v = whole["n"], whole["v"]
-            ends = np.concatenate([[0], np.cumsum(counts + 1)])
-            looks, length = tree.value.tokens(text, at)
-            known = np.log10((1 - unseen) * (seen + v * 10.0**looks) / (n + v + 1) + (seen == 0))
-            new = np.log10(unseen) + np.minimum(looks - length * tree.value.usual, 0)
-            for store, x in zip(out, (np.ones(len(seen)), seen > 0, np.log10((seen + 1) / (n + v + 1)), np.where(seen > 0, known, new)), strict=True):
-                sums = np.concatenate([[0], np.cumsum(x)])
-                store.append(sums[ends[1:]] - sums[ends[:-1]])
-        tokens, known, base, scores = (np.concatenate(x) if x else np.zeros(0) for x in out)
-        held_out = pa.array(~texts["_train"].to_numpy(zero_copy_only=False).astype(bool))
-        return pa.table([texts["doc_id"], held_out, pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(np.full(len(tokens), whole["n"]), pa.int64()), pa.array(base), pa.array(scores)], names)
+        totals = _totals(answers)
+        words, spelled, counts = _read(texts)
+        level = answers["level"].to_numpy()
+        keys, follow = (answers[c].fill_null(0).to_numpy() for c in ("key", "kinds"))
+        kinds = []
+        for s, base in ((words, 0), (spelled, WORDS_BEFORE + 1)):
+            for k in range(1, len(s.which)):
+                own = np.flatnonzero((level == base + k) & (follow > 0))
+                kinds.append(np.zeros(len(s.distinct[k - 1])))
+                kinds[-1][np.searchsorted(s.distinct[k - 1], keys[own].view(np.uint64))] = np.round(follow[own])
+        letters = (totals[WORDS_BEFORE + 1][spelled.which[0][spelled.places]] + 1) / (n_bytes + 257)
+        logs = np.log10(_chances(spelled, totals[WORDS_BEFORE + 1 :], kinds[WORDS_BEFORE:], letters)) - usual
+        sizes = np.diff(np.append(np.flatnonzero(np.diff(spelled.places, prepend=-1) > 1), len(logs)))
+        looks = np.minimum(np.add.reduceat(logs, np.cumsum(sizes) - sizes), 0)
+        token = words.which[0][words.places]
+        seen, new = totals[0][token], looks[token]
+        chance = np.where(seen > 0, (1 - unseen) * seen / max(n, 1), unseen * 10.0 ** np.maximum(new, -250))
+        scores = np.log10(_chances(words, totals, kinds, chance))
+        ends = np.concatenate([[0], np.cumsum(counts + 1)])
+        tokens, known, base, scores = (np.add.reduceat(x, ends[:-1]) for x in (np.ones(len(seen), np.int64), (seen > 0).astype(np.int64), np.log10((seen + 1) / (n + v + 1)), scores))
+        held_out = pa.array(~texts["_train"].to_numpy().astype(bool))
+        return pa.table([texts["doc_id"], held_out, tokens, known, np.full(len(tokens), n), base, scores], names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return rows.groupBy("_part").cogroup(asked.groupBy("_part")).applyInArrow(score, schema)
+    return rows.groupBy("_part").cogroup(answers.groupBy("_part")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,6 +159,17 @@ def test_suffix_scores(spark, empty):
     assert suffix_scores.score_texts(empty, empty["doc_id"] > 0).count() == 0
 
 
+def test_suffix_scores_learn_rare_contexts(spark):
+    rng = np.random.default_rng(6)
+    filler = [" ".join(f"word{k}" for k in rng.integers(0, 50, 2000)) for _ in range(30)]
+    pairs = ["green apple tree . red stone wall"] * 10
+    asked = ["green apple tree", "green stone tree", "tree apple green"]
+    rows = spark.createDataFrame(list(enumerate(asked + pairs + filler)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in suffix_scores.score_texts(rows, rows["doc_id"] >= 3).collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score) == pytest.approx(found[2].base_score)
+    assert found[0].score > found[1].score + 2 and found[0].score > found[2].score + 2
+
+
 def test_licences(spark, empty):
     mit = "The MIT License.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
     rows = [(1, mit), (2, "text\nLicensed under the Apache License, Version 2.0.\nmore"), (3, "The MIT License."), (4, None), (5, "no licence here")]
