@@ -49,9 +49,10 @@ def read_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One metadata row per uploaded file, with its name and upload time."""
+    """One metadata row per uploaded file, with its name and upload time; an unusable file counts no lines."""
+    malformed = F.when(F.col("status") == "ok", F.col("malformed_rows")).otherwise(0).cast("bigint")
     return parsed_uploads(spark, folder).select(
-        "file_id", "file_name", "uploaded_at", "encoding", "delimiter", "row_count", "column_names", "malformed_rows"
+        "file_id", "file_name", "uploaded_at", "encoding", "delimiter", "row_count", "column_names", malformed.alias("malformed_rows")
     )
 
 

@@ -1,17 +1,22 @@
 """Intake of uploaded CSV files stored as bytes in a table (one row per file).
 
-Every step is an expression over the file's row: encoding and delimiter
-detection, decoding, line splitting, quote-aware field splitting, padding
-and malformed-line counting all use Spark's binary, string, regex and
-higher-order array functions. A file never leaves its row until its cells are
-exploded, so intake has no shuffle and scales with the number of files; the
-size of one file is bounded by the upload limit.
+Encoding and delimiter are detected with expressions over the file's row; the
+text is then split by the standard CSV reader inside Arrow batches. A file never
+leaves its row until its cells are exploded, so intake has no shuffle and scales
+with the number of files; the size of one file is bounded by the upload limit.
+Files of any size are read from their paths, see ``csv_paths``.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import NULL_TOKENS
 
@@ -50,79 +55,66 @@ def detect_dialect(files: DataFrame) -> DataFrame:
     return out.withColumn("delimiter", delimiter)
 
 
-#: A quoted cell. It never gives back what it has read, so its length does not matter.
-QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-#: One record: line breaks inside a cell that begins with a quote belong to the cell.
-RECORD = r'(?:[^"\r\n]++|(?<![^,;\t\r\n ])' + QUOTED + r'|")*+'
-
+PARSED = (
+    "column_names array<string>, rows array<array<string>>, row_count bigint, malformed_rows bigint, status string, reason string"
+)
+#: Bytes of content whose cells a task holds at once before it passes them on.
+SLICE = 8 << 20
 
-def _fields(line: Column, delimiter: Column) -> Column:
-    """Quote-aware split of one line into raw fields (leading spaces skipped, quotes kept)."""
-    options = []
-    for ch, rx in DELIMITERS:
-        pattern = rx + r' *(' + QUOTED + r'[^' + rx + r"]*|[^" + rx + r"]*)"
-        options.append((ch, F.regexp_extract_all(F.concat(F.lit(ch), line), F.lit(pattern), 1)))
-    expr = None
-    for ch, arr in options:
-        expr = F.when(delimiter == ch, arr) if expr is None else expr.when(delimiter == ch, arr)
-    return expr
 
+def csv_records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
+    """Records of CSV text given in lines that keep their breaks; blank lines are skipped.
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$', 1)
-    rest = F.regexp_extract(field, r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$', 2)
-    quoted = field.rlike("^" + QUOTED)
-    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+    A quote opens a quoted cell only at its start, after optional spaces. Line
+    breaks and doubled quotes inside belong to the cell.
+    """
+    csv.field_size_limit(2**31 - 1)
+    return (record for record in csv.reader(lines, delimiter=delimiter, skipinitialspace=True) if record)
+
+
+def _parse_file(content: bytes, has_bom: bool, encoding: str, delimiter: str) -> tuple:
+    """Values of the ``PARSED`` columns for one file."""
+    text = (content[3:] if has_bom else content).decode(encoding)
+    records = list(csv_records(io.StringIO(text, newline=""), delimiter))
+    header, data = (records[0], records[1:]) if records else ([], [])
+    rows = [record for record in data if len(record) <= len(header)]
+    reason = None
+    if not rows:
+        reason = "no data line fits the header" if data else "header but no data lines" if header else "no header" if content else "empty content"
+    return header, rows, len(rows), len(data) - len(rows), "error" if reason else "ok", reason
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.list_(pa.string()), pa.list_(pa.list_(pa.string())), pa.int64(), pa.int64(), pa.string(), pa.string()]
+    names = ["column_names", "rows", "row_count", "malformed_rows", "status", "reason"]
+    for batch in batches:
+        kept, first, held, found = batch.drop_columns(["content"]), 0, 0, []
+        dialect = [batch[c].to_pylist() for c in ("has_bom", "encoding", "delimiter")]
+        for at, content in enumerate(batch["content"]):
+            content = content.as_py() or b""
+            found.append(_parse_file(content, *(x[at] for x in dialect)))
+            held += len(content)
+            if held > SLICE or at + 1 == batch.num_rows:
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*found, strict=True), types, strict=True)]
+                rest = kept.slice(first, len(found))
+                yield pa.RecordBatch.from_arrays([*rest.columns, *columns], names=[*rest.schema.names, *names])
+                first, held, found = at + 1, 0, []
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:
-    """Decode and split every uploaded file.
+    """Decode and split every uploaded file, in place of its ``content``.
 
-    Adds ``column_names`` (header fields), ``rows`` (kept data lines as arrays
-    of field texts, quotes removed, padded later), ``row_count``,
+    Adds the dialect, ``column_names`` (header fields), ``rows`` (kept data lines
+    as arrays of cell texts; short ones stay short), ``row_count``,
     ``malformed_rows`` (lines with more fields than the header), ``status``
     ('ok' or 'error') and ``reason``. Blank lines are ignored; the byte-order
-    mark is removed before decoding.
+    mark is removed before decoding. Filters on the results stay above the
+    parse, so a file is split once.
     """
-    d = detect_dialect(files)
-    content = F.col("content")
-    body = F.when(F.col("has_bom"), F.substring(content, 4, 2147483647)).otherwise(content)
-    text = F.when(F.col("encoding") == "utf-8", F.decode(body, "UTF-8")).otherwise(F.decode(body, "ISO-8859-1"))
-    lines = F.filter(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)), lambda x: x != "")
-    d = d.withColumn("_lines", lines)
-    delim = F.col("delimiter")
-    header = F.when(F.size("_lines") > 0, F.transform(_fields(F.col("_lines")[0], delim), _unquote)).otherwise(
-        F.array().cast("array<string>")
-    )
-    data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
-    d = d.withColumn("column_names", header).withColumn(
-        "_split", F.transform(data, lambda ln: F.transform(_fields(ln, delim), _unquote))
-    )
-    width = F.size("column_names")
-    d = d.withColumn("rows", F.filter("_split", lambda r: F.size(r) <= width))
-    empty = F.coalesce(F.length(content), F.lit(0)) == 0
-    no_data = F.size("rows") == 0
-    status = F.when(empty | no_data, F.lit("error")).otherwise(F.lit("ok"))
-    reason = F.when(empty, F.lit("empty content")).when(F.size("_lines") == 0, F.lit("no header")).when(
-        F.size("_lines") == 1, F.lit("header but no data lines")
-    ).when(no_data, F.lit("no data line fits the header")
-    )
-    ok = status == "ok"
-    return d.select(
-        *[c for c in files.columns],
-        "has_bom",
-        "encoding",
-        "delimiter",
-        "commas",
-        "semicolons",
-        "tabs",
-        F.when(empty, F.array().cast("array<string>")).otherwise(F.col("column_names")).alias("column_names"),
-        F.when(ok, F.col("rows")).otherwise(F.array().cast("array<array<string>>")).alias("rows"),
-        F.when(ok, F.size("rows")).otherwise(0).cast("bigint").alias("row_count"),
-        F.greatest(F.size("_lines") - 1 - F.size("rows"), F.lit(0)).cast("bigint").alias("malformed_rows"),
-        status.alias("status"),
-        reason.alias("reason"),
-    )
+    files = files.drop("has_bom", "encoding", "commas", "semicolons", "tabs", "delimiter", *[f.split()[0] for f in PARSED.split(", ")])
+    dialect = detect_dialect(files)
+    kept = T.StructType([f for f in dialect.schema.fields if f.name != "content"])
+    return dialect.mapInArrow(_parse, T.StructType([*kept.fields, *T.StructType.fromDDL(PARSED).fields]))
 
 
 def manifest(parsed: DataFrame) -> DataFrame:
@@ -138,18 +130,14 @@ def upload_cells(parsed: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     A short line gives NULL for the positions it lacks; a cell equal to a
     missing-value token (case matters) is NULL.
     """
-    # Files with status 'error' carry no rows. The outer generators keep Spark
-    # from inferring a non-empty filter and pushing it, with the whole parse
-    # inlined, below the projection.
-    ok = parsed.select("file_id", "column_names", "rows")
-    lines = ok.select("file_id", "column_names", F.posexplode_outer("rows").alias("row_index", "_cells"))
-    lines = lines.filter(F.col("row_index").isNotNull())
+    # Files with status 'error' carry no rows.
+    lines = parsed.select("file_id", "column_names", F.posexplode("rows").alias("row_index", "_cells"))
     cells = lines.select(
         "file_id",
         F.col("row_index").cast("bigint").alias("row_index"),
         "_cells",
-        F.posexplode_outer("column_names").alias("column_pos", "column_name"),
-    ).filter(F.col("column_pos").isNotNull())
+        F.posexplode("column_names").alias("column_pos", "column_name"),
+    )
     value = F.try_element_at(F.col("_cells"), F.col("column_pos") + 1)
     return cells.select(
         "file_id",

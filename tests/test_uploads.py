@@ -101,3 +101,29 @@ def test_file_whose_lines_are_all_too_long_is_an_error(spark):
     files = spark.createDataFrame([(1, bytearray(b"Country,GDP\nUSA,1,2\nDEU,3,4\n"))], "file_id bigint, content binary")
     row = parse_uploads(files).first()
     assert (row.status, row.row_count, row.malformed_rows, row.reason) == ("error", 0, 2, "no data line fits the header")
+
+
+def test_quotes_inside_cells_keep_every_line(spark):
+    """Compared with a CSV reader that gets the whole text; the contents are made up for this test."""
+    import csv
+    import io
+
+    texts = ['id,name\n1,the 5 " pipe\n2,the 6 " pipe\n3,x\n', 'a;b\n x "y;1\n"u;v" w;2\n', 'a\tb\r\n"",\t""""\r\n" open\n', "a,b\r1,2\r3,4"]
+    files = spark.createDataFrame([(k, bytearray(t.encode())) for k, t in enumerate(texts)], "file_id bigint, content binary")
+    found = {r.file_id: [r.column_names, *r.rows] for r in parse_uploads(files).collect()}
+    for k, text in enumerate(texts):
+        assert found[k] == list(csv.reader(io.StringIO(text, newline=""), delimiter=",;\t,"[k], skipinitialspace=True))
+
+
+def test_manifest_counts_no_lines_of_unusable_files(spark, scratch):
+    from concordia.plans.upload_jobs import map_roles as roles_of_uploads
+    from concordia.plans.upload_jobs import source_manifest, source_preview
+
+    lines = "".join(f"{k},{k % 3 or 'n/a'}\n" for k in range(30))
+    rows = [(1, "long.csv", None, bytearray(b"Country\nA,1\nB,2\n")), (2, "fine.csv", None, bytearray(f"Nation,GDP\nA,1,2\n{lines}".encode()))]
+    spark.createDataFrame(rows, "file_id bigint, file_name string, uploaded_at timestamp, content binary").write.parquet(f"{scratch}/source_files.parquet")
+    found = {r.file_id: (r.row_count, r.malformed_rows) for r in source_manifest(spark, scratch).collect()}
+    assert found == {1: (0, 0), 2: (30, 1)}
+    preview = [tuple(r) for r in source_preview(spark, scratch).orderBy("row_index", "column_pos").collect()]
+    assert preview == [row for k in range(20) for row in ((2, k, 0, "Nation", str(k)), (2, k, 1, "GDP", str(k % 3 or "")))]
+    assert {r.file_id for r in roles_of_uploads(spark, scratch).collect()} == {2}
