@@ -22,6 +22,7 @@ from ..operators.ordering import with_position
 from ..operators.quality import is_missing, profile_columns as _profile_columns
 from ..operators.quality import profile_columns_by_key as _profile_by_key
 from ..operators.quality import raw_duplicate_rows, source_counts
+from ..operators.suggestions import nearest_labels
 from ..session import materialize
 from ..sources.tables import ECON_EXPORT, HEALTH_SURVEY, INDICATOR_SOURCES, REGISTRY_FEED, read_indicator_sources, read_table
 from .harmonize import Harmonization
@@ -85,6 +86,17 @@ def unresolved_label_census(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """For every label that no alias resolves, the known entities that are spelled most alike."""
+    census = unresolved_label_census(spark, folder).where("country_name <> ''").select("country_name", "rows")
+    known = ent.alias_dictionary(aliases_table(spark, folder)).select(F.upper("label").alias("known"), "canonical", "position")
+    nearest = nearest_labels(census.select(F.col("country_name").alias("label")), known.select(F.col("known").alias("label")))
+    entities = F.array_sort(F.collect_set(F.struct("position", "canonical")))
+    suggested = nearest.join(known, "known").groupBy("label").agg(F.min("distance").alias("distance"), entities.alias("_entities"))
+    return census.join(suggested, F.col("country_name") == F.col("label"), "left").select(
+        "country_name", "rows", "distance", F.transform(F.coalesce("_entities", F.array()), lambda e: e["canonical"]).alias("suggestions"))
+
+
 # -- column cleaning ----------------------------------------------------------
 def _cleaned(spark, folder, spec, settings=DEFAULT_SETTINGS) -> DataFrame:
     dictionary = ent.alias_dictionary(aliases_table(spark, folder))
