@@ -72,7 +72,7 @@ def csv_records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
     return (record for record in csv.reader(lines, delimiter=delimiter, skipinitialspace=True) if record)
 
 
-def _parse_file(content: bytes, has_bom: bool, encoding: str, delimiter: str) -> tuple:
+def parse_file(content: bytes, has_bom: bool, encoding: str, delimiter: str) -> tuple:
     """Values of the ``PARSED`` columns for one file."""
     text = (content[3:] if has_bom else content).decode(encoding)
     records = list(csv_records(io.StringIO(text, newline=""), delimiter))
@@ -92,7 +92,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dialect = [batch[c].to_pylist() for c in ("has_bom", "encoding", "delimiter")]
         for at, content in enumerate(batch["content"]):
             content = content.as_py() or b""
-            found.append(_parse_file(content, *(x[at] for x in dialect)))
+            found.append(parse_file(content, *(x[at] for x in dialect)))
             held += len(content)
             if held > SLICE or at + 1 == batch.num_rows:
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*found, strict=True), types, strict=True)]
