@@ -49,7 +49,10 @@ def renamed_columns(spec: SourceSpec) -> list[tuple[str, str]]:
 def _numeric_cleaned(m: str) -> Column:
     text = F.col(f"{m}_raw")
     kept = F.col(m).isNotNull() & ~F.col(f"{m}_imputed")
-    return text.isNotNull() & kept & (strip_text(text) != short_number(F.col(m)))
+    size = F.abs(F.col(m))
+    # Beyond these sizes the short form has an exponent, which no plain text has.
+    wide = (size >= 1e6) | ((size > 0) & (size < 1e-4))
+    return text.isNotNull() & kept & (wide | (strip_text(text) != short_number(F.col(m))))
 
 
 def _conditions(spec: SourceSpec) -> list[tuple[str, Column, Column]]:

@@ -491,6 +491,12 @@ def lineage_log(spark: SparkSession, folder: str) -> DataFrame:
     return harmonization(spark, folder).lineage()
 
 
+def change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of every change by cell: where it happened and of which type, then what changed and why."""
+    return lineage_log(spark, folder).select(
+        "source_dataset", "source_column", "row_index", "transformation_type", "original_value", "transformed_value", "reason")
+
+
 def lineage_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lineage events per transformation type."""
     return harmonization(spark, folder).lineage_counts
