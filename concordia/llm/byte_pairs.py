@@ -250,19 +250,32 @@ def _id_rows(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def digests(decoded: DataFrame) -> DataFrame:
-    """Lengths and SHA-256 digests of ids and texts, to compare tokenizations without storing them."""
+def _digests(ids: np.ndarray, rows: np.ndarray, numbers: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """SHA-256 of each row's ids, written in decimal with commas between them."""
+    return pa.array([hashlib.sha256(x[:-1]).hexdigest() for x in joined(ids, rows, *numbers)], pa.string())
+
+
+def round_trips(docs: DataFrame, content: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every row: its text encoded, and decoded again.
+
+    The digests compare tokenizations without storing them. Both ways run in one
+    worker, a piece of the texts at a time, so only digests leave it. Nulls, empty
+    texts and repeats are as in ``encode_texts``.
+    """
 
     def digest(batches):
-        numbers = laid_out([b"%d," % i for i in range(1 << 17)])
+        coder, numbers = tokenizer(content), laid_out([b"%d," % i for i in range(1 << 17)])
         for batch in batches:
-            ids, rows = _id_rows(batch.column(1))
-            of_ids = [hashlib.sha256(x[:-1]).hexdigest() for x in joined(ids, rows, *numbers)]
-            of_texts = [hashlib.sha256((x or "").encode()).hexdigest() for x in batch.column(2).to_pylist()]
-            columns = [pa.array(np.diff(rows)), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            _, offsets = text_bytes(batch.column(1))
+            for first, last in pieces(offsets, BATCH):
+                found = coder.encode([x or "" for x in batch.column(1)[first:last].to_pylist()])
+                rows, ids = np.concatenate([[0], np.cumsum([len(x) for x in found])]), np.concatenate(found)
+                del found
+                texts = (hashlib.sha256(x.decode("utf-8", "replace").encode()).hexdigest() for x in joined(ids, rows, *coder.spelled))
+                columns = [pa.array(np.diff(rows)), _digests(ids, rows, numbers), pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.select("doc_id", "ids", "text").mapInArrow(digest, f"doc_id {decoded.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(digest, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -273,5 +286,4 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return both results' digests."""
-    content = tokenizer_file("byte_bpe_50k.json")
-    return digests(decode_ids(encode_texts(read_table(spark, folder, "documents"), content), content))
+    return round_trips(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

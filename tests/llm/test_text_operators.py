@@ -105,7 +105,7 @@ def test_byte_pairs_match_the_library_and_decode_again(docs, empty):
     encoded = byte_pairs.encode_texts(docs, content)
     rows = byte_pairs.decode_ids(encoded, content).collect()
     assert {r.doc_id: (r.ids, r.text) for r in rows} == {k: (library.encode(t or "", add_special_tokens=False).ids, t or "") for k, t in enumerate(TEXTS, 1)}
-    sums = {r.doc_id: r.ids_sha256 for r in byte_pairs.digests(byte_pairs.decode_ids(encoded, content)).collect()}
+    sums = {r.doc_id: r.ids_sha256 for r in byte_pairs.round_trips(docs, content).collect()}
     assert sums[9] == hashlib.sha256(b"").hexdigest()
     assert byte_pairs.encode_texts(empty, content).count() == 0
 
