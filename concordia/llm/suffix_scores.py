@@ -1,14 +1,13 @@
-"""Score documents with probabilistic suffix trees learned from the corpus.
+"""Score documents with a probabilistic suffix tree of words learned from the corpus.
 
-One tree predicts each word of a text from up to ``WORDS_BEFORE`` words before
-it, the other spells a word from up to ``BYTES_BEFORE`` bytes before each byte,
-so words never seen are judged by how they look. A context is kept if it occurs
-``LEAST_COUNT`` times and what follows it is distributed differently from what
-follows the next shorter context; both trees therefore grow with the corpus.
+The tree predicts each word from the words before it. A context is kept if training has it
+often enough and what follows it is distributed differently from what follows
+the next shorter context. It is only tried if both its shorter parts were kept, so the tree
+grows level by level until no context passes; nothing else limits its depth or size.
 
-Counts and contexts stay in tables. Texts are read in parts; each part sends its
-distinct strings of symbols to where they are added up, and gets back the totals
-and the kept contexts of its own strings only.
+Counts and contexts stay in tables. Texts are read in parts; for each level, a part sends its
+distinct strings of words to where they are added up, and gets back the totals and the
+kept contexts of its own strings only.
 """
 
 from __future__ import annotations
@@ -24,53 +23,42 @@ from ..sources.tables import read_table
 from .storage import text_volume, written
 from .words import LOWER, mixed, pieces, rolling_sums, span_hashes, text_bytes, word_spans
 
-WORDS_BEFORE = 2
-BYTES_BEFORE = 4
 #: Times that a context must occur in training.
 LEAST_COUNT = 8
 #: Divergence, in nats, of what follows a context from what follows the next shorter one that makes it worth keeping.
 LEAST_DIVERGENCE = 0.01
-#: Bytes of text that are counted and looked up together.
+#: Bytes of text that are counted and looked up together, and parts whose strings one task adds up.
 GROUP_BYTES = 4 << 20
-#: Symbols that open and close a text or a word.
+PARTS_ADDED = 8
+#: Symbols that open and close a text.
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Level of the rows that hold sums over all training documents, and their keys.
-_WHOLE = -1
-_TOKENS, _DIFFERENT, _ONCE, _BYTES, _BYTE_LOGS = range(5)
+_NOBODY = -1
+ANSWERS = "_part int, level int, share int, totals binary, keys binary, follow binary"
 
 
-class Strings(NamedTuple):
-    """Sequences of symbols side by side, and their strings of 1, 2, ... symbols.
+class Level(NamedTuple):
+    """Strings of one length that end at ``places``, the places whose context is tried.
 
-    ``places`` are those of the symbols to predict, ``weight`` says how often
-    training holds each place. By length, ``distinct`` has the strings' hashes
-    in order and ``which`` the string that ends at each place. No string reaches
-    back beyond the start of its sequence.
+    ``distinct`` has the strings' hashes in order and ``which`` each place's string among
+    them. ``context`` and ``before`` are the hash of the symbols before and their count in
+    training. ``seen`` counts the string in training, and ``follow`` the different symbols
+    after the context, 0 if it was not kept; both are None until they are known.
     """
 
     places: np.ndarray
-    weight: np.ndarray
-    distinct: list[np.ndarray]
-    which: list[np.ndarray]
-
-
-def _ranked(values: np.ndarray, few: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and the place of each value among them; hashing is faster than sorting if ``few`` are distinct."""
-    if not few:
-        found, rank = np.unique(values, return_inverse=True)
-        return found, rank.astype(np.int32)
-    coded = pa.array(values).dictionary_encode()
-    found = coded.dictionary.to_numpy()
-    order = np.argsort(found)
-    rank = np.empty(len(order), np.int32)
-    rank[order] = np.arange(len(order), dtype=np.int32)
-    place = rank[coded.indices.to_numpy()]
-    found = found[order]
-    del coded
-    pa.default_memory_pool().release_unused()
-    return found, place
+    distinct: np.ndarray
+    which: np.ndarray
+    context: np.ndarray
+    before: np.ndarray
+    seen: np.ndarray | None = None
+    follow: np.ndarray | None = None
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the place of each value among them."""
+    found, rank = np.unique(values, return_inverse=True)
+    return found, rank.astype(np.int32)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -82,108 +70,130 @@ def _unpacked(value: pa.BinaryScalar, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def strings(symbols: np.ndarray, counts: np.ndarray, weight: np.ndarray, before: int) -> Strings:
-    """The strings of up to ``before`` + 1 symbols in sequences of ``counts`` symbols each."""
-    last = np.cumsum(counts + 2) - 1
-    first = last - counts - 1
-    key = np.zeros(int((counts + 2).sum()), np.uint64)
-    inner = np.ones(len(key), bool)
-    inner[first] = inner[last] = False
-    key[inner], key[first], key[last] = symbols, _START, _END
-    own, distinct, which = key, [], []
-    for k in range(before + 1):
-        if k:
-            key = np.concatenate([key[:1], mixed(key[:-1] * _STEP + own[1:])])
-            key[first] = _START
-        found, place = _ranked(key, few=not k or 4 * len(distinct[-1]) < len(key))
-        distinct.append(found)
-        which.append(place)
-    inner[last] = True
-    return Strings(np.flatnonzero(inner), np.repeat(weight, counts + 2), distinct, which)
-
-
-def _read(texts: pa.Table) -> tuple[Strings, Strings, np.ndarray]:
-    """Strings of words, strings of bytes in each different word, and words per text."""
+def _symbols(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' symbols, each text between a start and an end, and the number of words per text."""
     data, offsets = text_bytes(texts["text"])
-    found = []
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for first, last in pieces(offsets):
         raw = LOWER[data[offsets[first] : offsets[last]]]
-        starts, ends, counts = word_spans(raw, offsets[first : last + 1] - offsets[first])
-        found.append((span_hashes(rolling_sums(raw), starts, ends), starts + offsets[first], ends - starts, counts))
-    hashes, starts, sizes, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-    train = texts["_train"].to_numpy().astype(np.int64)
-    words = strings(hashes, counts, train, WORDS_BEFORE)
-    which = np.delete(words.which[0][words.places], np.cumsum(counts + 1) - 1)
-    # Start and end are spelled without letters, and never used.
-    begin, size = np.zeros((2, len(words.distinct[0])), np.int64)
-    begin[which], size[which] = starts, sizes
-    letters = LOWER[data[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]]
-    uses = np.bincount(which, np.repeat(train, counts), len(size)).astype(np.int64)
-    return words, strings(_LETTERS[letters], size, uses, BYTES_BEFORE), counts
-
-
-def _counted(rows: DataFrame, shares: int) -> DataFrame:
-    """How often training has each string of each part: totals in the order of the part's hashes, by level and share of the range of hashes."""
+        starts, ends, n = word_spans(raw, offsets[first : last + 1] - offsets[first])
+        hashes.append(span_hashes(rolling_sums(raw), starts, ends))
+        counts.append(n)
+    counts = np.concatenate(counts)
+    last = np.cumsum(counts + 2) - 1
+    own, inner = np.zeros(int((counts + 2).sum()), np.uint64), np.ones(int((counts + 2).sum()), bool)
+    own[last - counts - 1], own[last] = _START, _END
+    inner[last - counts - 1] = inner[last] = False
+    own[inner] = np.concatenate(hashes)
+    return own, counts
+
+
+def _levels(own: np.ndarray, answers: dict[int, dict[str, np.ndarray]], settled: int) -> list[Level]:
+    """The strings of 1, 2, ... symbols: ``settled`` levels whose contexts are decided, and the next one."""
+    n, key, levels = len(own), own, []
+    places, context, before = np.arange(n), np.zeros(n, np.uint64), np.zeros(n, np.int64)
+    for depth in range(settled + 1):
+        known = answers.get(depth, {})
+        level = Level(places, *_ranked(key[places]), context, before)
+        if "totals" in known or not n or not len(places):
+            level = level._replace(seen=known.get("totals", np.zeros(0, np.int64))[level.which])
+        if depth == settled:
+            return [*levels, level]
+        follow = np.ones(n, np.int64)
+        if depth:
+            follow = np.zeros(len(places), np.int64)
+            if "keys" in known:
+                at = np.minimum(np.searchsorted(known["keys"], context), len(known["keys"]) - 1)
+                follow = np.where(known["keys"][at] == context, known["follow"][at], 0)
+        levels.append(level._replace(follow=follow))
+        # A longer context is tried where both its shorter parts were kept; the start of a text is never predicted.
+        kept, seen = np.zeros(n, bool), np.zeros(n, np.int64)
+        kept[places], seen[places] = follow > 0, level.seen
+        places = np.flatnonzero(kept[1:] & kept[:-1] & (seen[:-1] >= LEAST_COUNT) & (own[1:] != _START)) + 1
+        context, before = key[places - 1], seen[places - 1]
+        key = np.concatenate([key[:1], mixed(key[:-1] * _STEP + own[1:])])
+    return levels
+
+
+def _answers(table: pa.Table) -> dict[int, dict[str, np.ndarray]]:
+    """What a part was told so far, by level."""
+    found: dict[int, dict[str, np.ndarray]] = {}
+    rows = sorted((r for r in zip(*(table[c] for c in ("level", "share", "totals", "keys", "follow")), strict=True) if r[0].is_valid), key=lambda r: (r[0].as_py(), r[1].as_py()))
+    for level, _, *values in rows:
+        own = found.setdefault(level.as_py(), {})
+        for name, value, kind in zip(("totals", "keys", "follow"), values, (np.int64, np.uint64, np.int64), strict=True):
+            if value.is_valid:
+                own[name] = np.concatenate([own.get(name, np.zeros(0, kind)), _unpacked(value, kind)])
+    return found
+
+
+def _weights(texts: pa.Table, counts: np.ndarray) -> np.ndarray:
+    return np.repeat(texts["_train"].to_numpy().astype(np.int64), counts + 2)
+
+
+def _count(depth: int, shares: int):
+    """Send how often a part's training texts have each string of ``depth`` + 1 symbols, by share of the range of hashes."""
     edges = np.array([k * 2**64 // shares for k in range(1, shares)], np.uint64)
 
-    def count(texts: pa.Table) -> pa.Table:
-        part, out = texts["_part"][0].as_py(), []
-        words, spelled, _ = _read(texts)
-        for level, (s, k) in enumerate([(s, k) for s in (words, spelled) for k in range(len(s.distinct))]):
-            n = np.bincount(s.which[k], s.weight, len(s.distinct[k])).astype(np.int64)
-            cuts = [0, *np.searchsorted(s.distinct[k], edges), len(n)]
-            out += [(part, level, share, _packed(np.diff(s.distinct[k][a:b], prepend=np.uint64(0))), _packed(n[a:b])) for share, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["_part", "level", "share", "keys", "n"])
-
-    def add(sent: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent["keys"]]
-        _, which = _ranked(np.concatenate(keys), few=not 0 < sent["level"][0].as_py() <= WORDS_BEFORE)
-        totals = np.bincount(which, np.concatenate([_unpacked(x, np.int64) for x in sent["n"]])).astype(np.int64)[which]
-        answers = [_packed(x) for x in np.split(totals, np.cumsum([len(x) for x in keys])[:-1])]
-        return sent.select(["_part", "level", "share"]).append_column("totals", pa.array(answers, pa.binary()))
-
-    sent = rows.groupBy("_part").applyInArrow(count, "_part int, level int, share int, keys binary, n binary")
-    return sent.groupBy("level", "share").applyInArrow(add, "_part int, level int, share int, totals binary")
-
-
-def _totals(answers: pa.Table) -> list[np.ndarray]:
-    """Totals of a part's strings by level."""
-    found = [[] for _ in range(WORDS_BEFORE + BYTES_BEFORE + 2)]
-    for level, share, totals in zip(answers["level"].to_pylist(), answers["share"].to_pylist(), answers["totals"], strict=True):
-        if share is not None:
-            found[level].append((share, _unpacked(totals, np.int64)))
-    return [np.concatenate([x for _, x in sorted(level, key=lambda x: x[0])]) for level in found]
-
-
-def _contexts(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """A part's frequent contexts: their total, and the part's share in the log likelihood ratio to the shorter context and in the number of different symbols that follow."""
-    part, totals, out = texts["_part"][0].as_py(), _totals(answers), []
-    words, spelled, _ = _read(texts)
-    for s, base in ((words, 0), (spelled, WORDS_BEFORE + 1)):
-        at, w = s.places, s.weight[s.places]
-        seen = [np.maximum(totals[base + k][s.which[k]], 1) for k in range(len(s.which))]
-        for k in range(1, len(seen)):
-            ratio = np.log(seen[k][at] / seen[k - 1][at - 1]) - np.log(seen[k - 1][at] / (seen[k - 2][at - 1] if k > 1 else 1))
-            context, size = s.which[k - 1][at - 1], len(s.distinct[k - 1])
-            use = np.flatnonzero((np.bincount(context, minlength=size) > 0) & (totals[base + k - 1] >= LEAST_COUNT))
-            out.append((np.full(len(use), base + k), s.distinct[k - 1][use].view(np.int64), totals[base + k - 1][use], np.bincount(context, w * ratio, size)[use], np.bincount(context, w / seen[k][at], size)[use]))
-        sums = {_TOKENS: w, _DIFFERENT: w / seen[0][at], _ONCE: w * (seen[0][at] == 1)} if s is words else {_BYTES: w, _BYTE_LOGS: w * np.log10(seen[-1][at] / seen[-2][at - 1])}
-        out.append((np.full(len(sums), _WHOLE), np.array(list(sums)), np.zeros(len(sums), np.int64), np.zeros(len(sums)), np.array([x.sum() for x in sums.values()], float)))
-    level, key, n, logs, kinds = (np.concatenate(x) for x in zip(*out, strict=True))
-    return pa.table([pa.array(np.full(len(key), part), pa.int32()), pa.array(level, pa.int32()), key, n, logs, kinds], ["_part", "level", "key", "n", "logs", "kinds"])
-
-
-def _chances(s: Strings, totals: list[np.ndarray], kinds: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
-    """Probability of each symbol after its longest kept context; ``chance`` is the one without context.
-
-    Each kept context adds the probability by the shorter one to its counts,
-    weighed by how many different symbols follow.
+    def count(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        out = []
+        if len(texts):
+            own, counts = _symbols(texts)
+            level = _levels(own, _answers(answers), depth)[-1]
+            n = np.bincount(level.which, _weights(texts, counts)[level.places], len(level.distinct)).astype(np.int64)
+            cuts = [0, *np.searchsorted(level.distinct, edges), len(n)]
+            out = [(texts["_part"][0].as_py(), depth, share, _packed(np.diff(level.distinct[a:b], prepend=np.uint64(0))), _packed(n[a:b])) for share, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True) if out else [[]] * 5, kinds, strict=True)], ["_part", "level", "share", "keys", "n"])
+
+    return count
+
+
+def _add(sent: pa.Table) -> pa.Table:
+    """Add up the strings of one share over all parts, and answer each part in the order of its own.
+
+    One more answer, to no part, has the sum over the strings, their number and how many occur once.
     """
-    for k in range(1, len(s.which)):
-        context = s.which[k - 1][s.places - 1]
-        weight = kinds[k - 1][context]
-        chance = np.where(weight > 0, (totals[k][s.which[k][s.places]] + weight * chance) / np.maximum(totals[k - 1][context] + weight, 1), chance)
-    return chance
+    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent["keys"]]
+    distinct, which = _ranked(np.concatenate(keys))
+    totals = np.bincount(which, np.concatenate([_unpacked(x, np.int64) for x in sent["n"]])).astype(np.int64)
+    real = totals[distinct != _START]
+    sums = np.array([real.sum(), np.count_nonzero(real), np.count_nonzero(real == 1)])
+    answers = [*(_packed(x) for x in np.split(totals[which], np.cumsum([len(x) for x in keys])[:-1])), _packed(sums)]
+    places = [[*sent[c].to_pylist(), last] for c, last in (("_part", _NOBODY), ("level", sent["level"][0].as_py()), ("share", sent["share"][0].as_py()))]
+    empty = pa.nulls(len(answers), pa.binary())
+    return pa.table([*(pa.array(x, pa.int32()) for x in places), pa.array(answers, pa.binary()), empty, empty], ["_part", "level", "share", "totals", "keys", "follow"])
+
+
+def _try_contexts(depth: int, tokens: int):
+    """A part's share in each tried context: the log likelihood ratio to the shorter one, and the different symbols that follow."""
+
+    def compare(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        part, key, n, logs, follow = [], [], [], [], []
+        if len(texts):
+            own, counts = _symbols(texts)
+            *_, shorter, level = _levels(own, _answers(answers), depth)
+            weight = _weights(texts, counts)[level.places]
+            at = np.searchsorted(shorter.places, level.places)
+            ratio = np.log(np.maximum(level.seen, 1) / np.maximum(level.before, 1)) - np.log(np.maximum(shorter.seen[at], 1) / (np.maximum(shorter.before[at], 1) if depth > 1 else tokens))
+            key, which = _ranked(level.context)
+            n = np.zeros(len(key), np.int64)
+            n[which] = level.before
+            logs, follow = np.bincount(which, weight * ratio, len(key)), np.bincount(which, weight / np.maximum(level.seen, 1), len(key))
+            part = np.full(len(key), texts["_part"][0].as_py())
+        return pa.table([pa.array(part, pa.int32()), pa.array(np.asarray(key, np.uint64).view(np.int64)), pa.array(n, pa.int64()), pa.array(logs, pa.float64()), pa.array(follow, pa.float64())], ["_part", "key", "n", "logs", "follow"])
+
+    return compare
+
+
+def _pack_contexts(depth: int):
+    def pack(rows: pa.Table) -> pa.Table:
+        keys = rows["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        values = [_packed(keys[order]), _packed(np.round(rows["follow"].to_numpy()[order]).astype(np.int64))]
+        return pa.table([rows["_part"][:1], pa.array([depth], pa.int32()), pa.array([0], pa.int32()), pa.nulls(1, pa.binary()), *(pa.array([x], pa.binary()) for x in values)], ["_part", "level", "share", "totals", "keys", "follow"])
+
+    return pack
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -197,6 +207,24 @@ def _stored(df: DataFrame) -> DataFrame:
         conf.set(name, before)
 
 
+def chances(levels: list[Level], tokens: int, once: int, places: np.ndarray) -> np.ndarray:
+    """Probability of the symbol at each of ``places`` after its longest kept context.
+
+    Without context a known symbol has its share of the training tokens, less what is
+    set aside for all unknown words together, which are one symbol. Each kept context
+    adds the probability by the shorter one to its counts, weighed by how many
+    different symbols follow it. So the probabilities of all next symbols add up to 1.
+    """
+    unknown = (once + 1) / (tokens + once + 1)
+    seen = levels[0].seen
+    chance = np.where(seen > 0, (1 - unknown) * seen / max(tokens, 1), unknown)
+    for level in levels[1:]:
+        use = level.follow > 0
+        at, follow = level.places[use], level.follow[use]
+        chance[at] = (level.seen[use] + follow * chance[at]) / (level.before[use] + follow)
+    return chance[places]
+
+
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """One row per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -205,55 +233,45 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     occur in training documents, which have train_tokens in all. ``base_score``
     adds up log10((c + 1) / (N + V + 1)) over the tokens, c being a token's count,
     N all and V the different tokens in training. ``score`` is the log10
-    probability of the text by the suffix tree of words. Without context, unknown
-    words together are as likely as words that training saw once; one that is
-    spelled less likely than usual text of its length is less likely by that
-    much. A null text counts as empty.
+    probability of the text by the suffix tree, for which all unknown words are
+    one symbol. A null text counts as empty. Repeated rows are scored, and learned from, as
+    often as they occur; rows without an id are spread by their text.
     """
     parts = text_volume(docs) // GROUP_BYTES + 1
-    rows = docs.select("doc_id", F.coalesce(train, F.lit(True)).alias("_train"), "text", F.expr(f"cast(pmod(xxhash64(doc_id), {parts}) as int)").alias("_part"))
-    counted = _stored(_counted(rows, parts // 2 + 1))
-    contexts = _stored(rows.groupBy("_part").cogroup(counted.groupBy("_part")).applyInArrow(_contexts, "_part int, level int, key bigint, n bigint, logs double, kinds double"))
-    whole = {r["key"]: r["all"] for r in contexts.where(F.col("level") == _WHOLE).groupBy("key").agg(F.sum("kinds").alias("all")).collect()}
-    n, v, once, n_bytes, byte_logs = (whole.get(k, 0.0) for k in range(5))
-    n, v, once = round(n), round(v), round(once)
-    unseen, usual = (once + 1) / (n + v + 1), byte_logs / max(n_bytes, 1)
-    # The shortest contexts are compared with counts without context, whose sum is known only now.
-    rest = F.when(F.col("level") == 1, float(np.log(max(n, 1)))).when(F.col("level") == WORDS_BEFORE + 2, float(np.log(max(n_bytes, 1)))).otherwise(0.0)
-    real = contexts.where(F.col("level") != _WHOLE)
-    tree = real.groupBy("level", "key").agg(F.max("n").alias("n"), F.sum("logs").alias("logs"), F.sum("kinds").alias("kinds")).where(F.col("logs") / F.col("n") + rest >= LEAST_DIVERGENCE)
-    asked = real.select("_part", "level", "key").join(tree.select("level", "key", "kinds"), ["level", "key"])
-    answers = counted.unionByName(asked, allowMissingColumns=True)
+    part = F.expr(f"cast(pmod(if(doc_id is null, xxhash64(text), xxhash64(doc_id)), {parts}) as int)")
+    rows = docs.select("doc_id", F.coalesce(train, F.lit(True)).alias("_train"), "text", part.alias("_part"))
+    answers = docs.sparkSession.createDataFrame([], ANSWERS)
+
+    def told(function, schema: str) -> DataFrame:
+        return rows.groupBy("_part").cogroup(answers.groupBy("_part")).applyInArrow(function, schema)
+
+    depth = 0
+    while True:
+        sent = told(_count(depth, parts // PARTS_ADDED + 1), "_part int, level int, share int, keys binary, n binary")
+        added = _stored(sent.groupBy("share").applyInArrow(_add, ANSWERS))
+        answers = answers.unionByName(added.where(F.col("_part") != _NOBODY))
+        if not depth:
+            sums = [_unpacked(pa.scalar(bytes(r["totals"]), pa.binary()), np.int64) for r in added.where(F.col("_part") == _NOBODY).collect()]
+            tokens, different, once = np.sum([np.zeros(3, np.int64), *sums], axis=0).tolist()
+        else:
+            tried = _stored(told(_try_contexts(depth, max(tokens, 1)), "_part int, key bigint, n bigint, logs double, follow double"))
+            tree = tried.groupBy("key").agg(F.max("n").alias("n"), F.sum("logs").alias("logs"), F.sum("follow").alias("follow")).where(F.col("logs") / F.col("n") >= LEAST_DIVERGENCE).select("key", "follow")
+            kept = _stored(tried.select("_part", "key").join(tree, "key").groupBy("_part").applyInArrow(_pack_contexts(depth), ANSWERS))
+            if kept.isEmpty():
+                break
+            answers = answers.unionByName(kept)
+        depth += 1
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = _totals(answers)
-        words, spelled, counts = _read(texts)
-        level = answers["level"].to_numpy()
-        keys, follow = (answers[c].fill_null(0).to_numpy() for c in ("key", "kinds"))
-        kinds = []
-        for s, base in ((words, 0), (spelled, WORDS_BEFORE + 1)):
-            for k in range(1, len(s.which)):
-                own = np.flatnonzero((level == base + k) & (follow > 0))
-                kinds.append(np.zeros(len(s.distinct[k - 1])))
-                kinds[-1][np.searchsorted(s.distinct[k - 1], keys[own].view(np.uint64))] = np.round(follow[own])
-        letters = (totals[WORDS_BEFORE + 1][spelled.which[0][spelled.places]] + 1) / (n_bytes + 257)
-        logs = np.log10(_chances(spelled, totals[WORDS_BEFORE + 1 :], kinds[WORDS_BEFORE:], letters)) - usual
-        sizes = np.diff(np.append(np.flatnonzero(np.diff(spelled.places, prepend=-1) > 1), len(logs)))
-        looks = np.minimum(np.add.reduceat(logs, np.cumsum(sizes) - sizes), 0)
-        token = words.which[0][words.places]
-        seen, new = totals[0][token], looks[token]
-        chance = np.where(seen > 0, (1 - unseen) * seen / max(n, 1), unseen * 10.0 ** np.maximum(new, -250))
-        scores = np.log10(_chances(words, totals, kinds, chance))
+        own, counts = _symbols(texts)
+        levels = _levels(own, _answers(answers), depth)[:-1]
+        places = np.flatnonzero(own != _START)
+        seen, scores = levels[0].seen[places], np.log10(chances(levels, tokens, once, places))
         ends = np.concatenate([[0], np.cumsum(counts + 1)])
-        tokens, known, base, scores = (np.add.reduceat(x, ends[:-1]) for x in (np.ones(len(seen), np.int64), (seen > 0).astype(np.int64), np.log10((seen + 1) / (n + v + 1)), scores))
+        sums = [np.add.reduceat(x, ends[:-1]) for x in (np.ones(len(seen), np.int64), (seen > 0).astype(np.int64), np.log10((seen + 1) / (tokens + different + 1)), scores)]
         held_out = pa.array(~texts["_train"].to_numpy().astype(bool))
-        return pa.table([texts["doc_id"], held_out, tokens, known, np.full(len(tokens), n), base, scores], names)
+        return pa.table([texts["doc_id"], held_out, *sums[:2], np.full(len(counts), tokens), *sums[2:]], names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return rows.groupBy("_part").cogroup(answers.groupBy("_part")).applyInArrow(score, schema)
-
-
-def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document with a model of six sevenths of them."""
-    return score_texts(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2)
+    return told(score, schema)

@@ -170,6 +170,52 @@ def test_suffix_scores_learn_rare_contexts(spark):
     assert found[0].score > found[1].score + 2 and found[0].score > found[2].score + 2
 
 
+def plain_suffix_tree(training):
+    """Probability of a next word (None: the end) after a history, from nested counts of all contexts."""
+    counts = {}
+    for text in training:
+        symbols = ["<start>", *text.split(), None]
+        for at in range(1, len(symbols)):
+            for size in range(at + 1):
+                counts.setdefault(tuple(symbols[at - size : at]), Counter())[symbols[at]] += 1
+    whole = counts[()]
+    n, once = sum(whole.values()), sum(c == 1 for c in whole.values())
+    kept = {()}
+    for context in sorted(counts, key=len)[1:]:
+        own, shorter = counts[context], counts[context[1:]]
+        total, less = sum(own.values()), sum(shorter.values())
+        if total >= suffix_scores.LEAST_COUNT and context[1:] in kept and context[:-1] in kept:
+            if sum(c * np.log(c / total * less / shorter[w]) for w, c in own.items()) / total >= suffix_scores.LEAST_DIVERGENCE:
+                kept.add(context)
+
+    def chance(history, word):
+        unknown = (once + 1) / (n + once + 1)
+        p = (1 - unknown) * whole[word] / n if whole[word] else unknown
+        for size in range(1, len(history) + 1):
+            context = tuple(history[len(history) - size :])
+            if context not in kept:
+                break
+            own = counts[context]
+            p = (own[word] + len(own) * p) / (sum(own.values()) + len(own))
+        return p
+
+    return chance, [*whole, "never heard"], kept
+
+
+def test_scores_are_probabilities_of_a_plain_suffix_tree(spark):
+    rng = np.random.default_rng(8)
+    phrases = ["a b c d e", "x b c a", "c d a b c d x", "b b b", "e a"]
+    texts = [" ".join(rng.choice(phrases, rng.integers(0, 12))) for _ in range(150)] + ["a b c new d e", "new", "", "x b c d e a b new new a b c d e"]
+    chance, symbols, kept = plain_suffix_tree(texts[:120])
+    for history in (["<start>"], ["<start>", "a", "b", "c"], ["<start>", "x", "b", "c"], ["<start>", "new", "b"]):
+        assert sum(chance(history, w) for w in symbols) == pytest.approx(1)
+    assert max(map(len, kept)) > 3
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in suffix_scores.score_texts(rows, rows["doc_id"] < 120).collect():
+        line = ["<start>", *texts[r.doc_id].split(), None]
+        assert r.score == pytest.approx(sum(np.log10(chance(line[:k], line[k])) for k in range(1, len(line))))
+
+
 def test_licences(spark, empty):
     mit = "The MIT License.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
     rows = [(1, mit), (2, "text\nLicensed under the Apache License, Version 2.0.\nmore"), (3, "The MIT License."), (4, None), (5, "no licence here")]
