@@ -30,6 +30,8 @@ ANCHOR = 16
 SIDE = (WIDTH - ANCHOR) // 2
 #: Bytes of text for each group of anchors that is matched at once.
 GROUP_BYTES = 24 << 20
+#: Anchors whose surroundings are sorted at once, but for one that more documents share.
+SLICE = 1 << 14
 #: Bytes of prefix that multikey quicksort compares, a word of 8 at a time.
 SHALLOW = 16
 
@@ -260,7 +262,18 @@ def shared_strings(buffer: np.ndarray, starts: np.ndarray, group: np.ndarray, do
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Sort the suffixes around one group of anchors and return the spans that occur in smaller documents."""
+    """Return the spans around one group of anchors that occur in smaller documents, some anchors at a time."""
+    table = table.take(np.argsort(table["anchor"].to_numpy(), kind="stable"))
+    anchor = table["anchor"].to_numpy()
+    edges, cuts = [*np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor)], [0]
+    for edge, after in zip(edges, [*edges[1:], len(anchor)], strict=True):
+        if after - cuts[-1] > SLICE or edge == len(anchor):
+            cuts.append(edge)
+    return pa.concat_tables([_compare_slice(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False) if b > a])
+
+
+def _compare_slice(table: pa.Table) -> pa.Table:
+    """Sort the suffixes around some anchors."""
     buffer, bounds = text_bytes(table["context"])
     doc, size, first = (table[c].to_numpy() for c in ("doc_id", "size", "first"))
     left = table["reach"].to_numpy()
@@ -340,11 +353,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     another.
     """
     spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("size").alias("_bytes")).agg(F.collect_list(F.struct("first", "last")).alias("_gone"))
-    kept = [c for c in docs.columns if c != "text"]
-    joined = _packed(docs).join(spans, F.expr("doc_id = _doc and _size = _bytes"), "left").select(*kept, "_size", "_packed", "_gone")
+    # The other columns travel in one, so their names cannot clash with those used here.
+    row = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row"), "text")
+    joined = _packed(row).join(spans, F.expr("doc_id = _doc and _size = _bytes"), "left").select("_row", "_size", "_packed", "_gone")
 
     def remove(batches):
-        codec, n = pa.Codec("zstd"), len(kept)
+        codec, n = pa.Codec("zstd"), 1
         for batch in batches:
             texts, raws, spans = [], [], []
             for size, packed, gone in zip(*(batch.column(n + k) for k in range(3)), strict=True):
@@ -358,10 +372,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 texts.append(raws[-1].decode("utf-8", "ignore") if packed.is_valid else None)
                 spans.append(union)
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:n], pa.array(texts, pa.string()), pa.array(raws, pa.binary()), pa.array(spans, kind)], [*kept, "text", "_kept", "_spans"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:n], pa.array(texts, pa.string()), pa.array(raws, pa.binary()), pa.array(spans, kind)], ["_row", "text", "_kept", "_spans"])
 
-    schema = StructType(docs.select(*kept).schema.fields + StructType.fromDDL("text string, _kept binary, _spans array<struct<first:bigint,last:bigint>>").fields)
-    return joined.mapInArrow(remove, schema)
+    schema = StructType(row.select("_row").schema.fields + StructType.fromDDL("text string, _kept binary, _spans array<struct<first:bigint,last:bigint>>").fields)
+    return joined.mapInArrow(remove, schema).select("_row.*", "text", "_kept", "_spans")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

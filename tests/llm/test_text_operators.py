@@ -74,6 +74,8 @@ def test_repeated_strings_match_a_plain_search(docs, empty):
             if seen.setdefault(raw[p : p + 50], doc) < doc:
                 gone[p : p + 50] = b"\1" * 50
         expected[doc] = bytes(b for b, g in zip(raw, gone, strict=True) if not g)
+    clash = docs.selectExpr("*", "1 as _size", "'x' as _packed")
+    assert {bytes(r._kept) for r in suffix_dedup.without_repeats(clash).collect()} == set(expected.values())
     result = suffix_dedup.without_repeats(docs)
     assert result.columns[:-2] == ["doc_id", "source", "score", "n_words", "text"]
     rows = result.collect()
