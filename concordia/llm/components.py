@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import written
+from .storage import stored
 
 
 def _starred(links: DataFrame, larger: bool) -> DataFrame:
@@ -29,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     least node, which takes about as many rounds as the logarithm of the
     longest path; every round is stored, so a lost executor costs one round.
     """
-    current = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         now = current.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
@@ -37,4 +37,4 @@ def components(links: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
                 current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        state, current = now, written(_starred(_starred(current, True), False))
+        state, current = now, stored(_starred(_starred(current, True), False))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .components import components
 from .membership import bloom_blocks, may_contain
-from .storage import written
+from .storage import stored
 from .words import LOWER, mixed, pieces, rolling_sums, shingles, span_hashes, text_bytes, word_spans
 
 #: Slots of the frequency sketch: 4 MB as 32-bit counts, whatever the size of the corpus.
@@ -166,12 +166,12 @@ def _similar(docs: DataFrame, labels: DataFrame, pairs: DataFrame, order: Order,
     """
     sets = labels.where("label is not null").groupBy("label").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
     differ = " + ".join(f"bit_count(x.parity[{k}] ^ y.parity[{k}])" for k in range(PARITY))
-    pairs = written(
+    pairs = stored(
         pairs.join(sets.alias("x"), F.expr("a = x.label")).join(sets.alias("y"), F.expr("b = y.label"))
         .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)").select("a", "b")
     )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("label")).distinct()
-    chosen = written(labels.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("doc_id")).join(wanted, "label", "left_semi").select("doc_id"))
+    chosen = stored(labels.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("doc_id")).join(wanted, "label", "left_semi").select("doc_id"))
     texts = docs.select("doc_id", "text").where(may_contain(bloom_blocks(chosen, ["doc_id"], BLOCKS), [F.col("doc_id")], BLOCKS)).join(chosen.distinct(), "doc_id", "left_semi").select("text")
 
     def cut(batches):
@@ -189,7 +189,7 @@ def _similar(docs: DataFrame, labels: DataFrame, pairs: DataFrame, order: Order,
                     ["label", "n", "fragment", "shingles"],
                 )
 
-    parts = written(texts.mapInArrow(cut, "label bigint, n int, fragment int, shingles array<bigint>"))
+    parts = stored(texts.mapInArrow(cut, "label bigint, n int, fragment int, shingles array<bigint>"))
     one = parts.select(F.col("label").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("shingles").alias("of_a"))
     two = parts.select(F.col("label").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("shingles").alias("of_b"))
     return (
@@ -210,10 +210,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     share a doc_id are one node. A row without a doc_id has no component.
     Columns other than doc_id and text are not looked at.
     """
-    labels = written(_set_labels(docs, width))
+    labels = stored(_set_labels(docs, width))
     order = shingle_order(docs, width)
     group = Window.partitionBy("shingle", "part")
-    rare = written(
+    rare = stored(
         _rare_shingles(docs, order, width, percent)
         .withColumn("size", F.count("*").over(group))
         .withColumn("hub", F.max(F.struct((F.col("room") / F.col("n")).alias("share"), "label", "n", "room")).over(group))
@@ -222,18 +222,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     hubs = rare.where("parts > 1").groupBy("shingle").agg(F.max("hub").alias("b")).join(rare.where("parts > 1").select("shingle", F.col("hub").alias("a")).distinct(), "shingle").select("a", "b")
     to_hub = rare.select(F.struct("label", "n", "room").alias("a"), F.col("hub").alias("b")).unionAll(hubs.select(F.struct("a.label", "a.n", "a.room").alias("a"), "b"))
     ordered = [F.least("a.label", "b.label").alias("a"), F.greatest("a.label", "b.label").alias("b")]
-    first = written(to_hub.where("a.label <> b.label").where(_can_link(percent)).select(*ordered).distinct())
-    links = written(_similar(docs, labels, first, order, width, percent))
+    first = stored(to_hub.where("a.label <> b.label").where(_can_link(percent)).select(*ordered).distinct())
+    links = stored(_similar(docs, labels, first, order, width, percent))
 
     known = components(links)
     placed = rare.join(known.withColumnRenamed("node", "label"), "label", "left").select("shingle", "n", "room", "label", F.coalesce("component", "label").alias("component"))
     open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
-    placed = written(placed.join(open_, "shingle", "left_semi"))
+    placed = stored(placed.join(open_, "shingle", "left_semi"))
     rest = (
         placed.alias("a").join(placed.alias("b"), F.expr(f"a.shingle = b.shingle and a.label < b.label and a.component <> b.component and {_can_link(percent)}"))
         .select(F.col("a.label").alias("a"), F.col("b.label").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     )
-    links = links.unionAll(_similar(docs, labels, written(rest), order, width, percent))
+    links = links.unionAll(_similar(docs, labels, stored(rest), order, width, percent))
 
     least = labels.where("label is not null and doc_id is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
     same = labels.where("doc_id is not null").join(least, "label", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("least"))

@@ -20,6 +20,17 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``written``, after which Spark gives up the shuffle files that led to the stored rows."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return written(df)
+    finally:
+        conf.set(name, before)
+
+
 def text_volume(df: DataFrame, column: str = "text") -> int:
     """Bytes of text in ``df``, which the number of partitions and groups follows."""
     row = df.selectExpr(f"sum(cast(octet_length(`{column}`) as bigint)) as volume").first()

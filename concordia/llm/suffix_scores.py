@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .storage import text_volume, written
+from .storage import stored, text_volume
 from .words import LOWER, mixed, pieces, rolling_sums, span_hashes, text_bytes, word_spans
 
 #: Times that a context must occur in training.
@@ -196,17 +196,6 @@ def _pack_contexts(depth: int):
     return pack
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``written``, after which Spark gives up the shuffle files that led to the stored rows."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name)
-    conf.set(name, "true")
-    try:
-        return written(df)
-    finally:
-        conf.set(name, before)
-
-
 def chances(levels: list[Level], tokens: int, once: int, places: np.ndarray) -> np.ndarray:
     """Probability of the symbol at each of ``places`` after its longest kept context.
 
@@ -248,15 +237,15 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     depth = 0
     while True:
         sent = told(_count(depth, parts // PARTS_ADDED + 1), "_part int, level int, share int, keys binary, n binary")
-        added = _stored(sent.groupBy("share").applyInArrow(_add, ANSWERS))
+        added = stored(sent.groupBy("share").applyInArrow(_add, ANSWERS))
         answers = answers.unionByName(added.where(F.col("_part") != _NOBODY))
         if not depth:
             sums = [_unpacked(pa.scalar(bytes(r["totals"]), pa.binary()), np.int64) for r in added.where(F.col("_part") == _NOBODY).collect()]
             tokens, different, once = np.sum([np.zeros(3, np.int64), *sums], axis=0).tolist()
         else:
-            tried = _stored(told(_try_contexts(depth, max(tokens, 1)), "_part int, key bigint, n bigint, logs double, follow double"))
+            tried = stored(told(_try_contexts(depth, max(tokens, 1)), "_part int, key bigint, n bigint, logs double, follow double"))
             tree = tried.groupBy("key").agg(F.max("n").alias("n"), F.sum("logs").alias("logs"), F.sum("follow").alias("follow")).where(F.col("logs") / F.col("n") >= LEAST_DIVERGENCE).select("key", "follow")
-            kept = _stored(tried.select("_part", "key").join(tree, "key").groupBy("_part").applyInArrow(_pack_contexts(depth), ANSWERS))
+            kept = stored(tried.select("_part", "key").join(tree, "key").groupBy("_part").applyInArrow(_pack_contexts(depth), ANSWERS))
             if kept.isEmpty():
                 break
             answers = answers.unionByName(kept)
