@@ -145,7 +145,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     checked = files.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"), "doc_id", "n_tokens", "tokens").mapInArrow(
         check, f"file string, row bigint, doc_id {files.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids_crc32 bigint"
     )
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark pads part numbers to five digits only, so names alone do not sort by them.
+    before = Window.orderBy(F.regexp_extract("file", r"^part-(\d+)", 1).cast("bigint"), "file").rowsBetween(Window.unboundedPreceding, -1)
     bases = own.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -7,6 +7,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -127,6 +129,13 @@ def test_token_files_hold_all_ids_in_order(spark, docs, scratch):
     assert "tokens:array" not in some._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1]
 
 
+def test_token_files_past_five_digits_keep_their_order(spark, scratch):
+    for doc, name in ((1, "part-99999-a-c000"), (2, "part-100000-a-c000"), (3, "part-100001-a-c000")):
+        rows = pa.table({"doc_id": pa.array([doc], pa.int64()), "n_tokens": pa.array([doc], pa.int64()), "tokens": pa.array([[7] * doc], pa.list_(pa.int32()))})
+        pq.write_table(rows, os.path.join(scratch, f"{name}.parquet"))
+    assert {r.doc_id: r.start for r in token_files.token_index(spark, scratch).collect()} == {1: 0, 2: 1, 3: 3}
+
+
 def test_quality_counts_and_constraint(docs, empty):
     for row in quality_trees.judge_quality(docs, None).collect():
         w = WORD.findall((TEXTS[row.doc_id - 1] or "").encode())
@@ -250,6 +259,42 @@ def test_notices_in_comments_and_quotes():
         assert [(x["licence"], x["version"]) for x in licences(text)] == [("Apache", "2.0")]
 
 
+def test_common_notices():
+    cases = {
+        "This software is released under the MIT License.": ("MIT", None),
+        "Licensed under the GNU General Public License v3.0.": ("GPL", "3.0"),
+        "Creative Commons Attribution 4.0 International License": None,
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ("CC-BY", "4.0"),
+        "License: CC BY-NC-SA 4.0": ("CC-BY-NC-SA", "4.0"),
+        "// SPDX-License-Identifier: MIT": ("MIT", None),
+        "SPDX-License-Identifier: GPL-2.0-or-later": ("GPL", "2.0"),
+        "# SPDX-License-Identifier: BSD-3-Clause": ("BSD", "3"),
+        "Available under CC0 1.0 Universal": ("CC0", "1.0"),
+        "A tool (distributed under the terms of the GPLv3) for everyone": ("GPL", "3"),
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ("LGPL", "2.1"),
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ("MPL", "2.0"),
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ("ISC", None),
+        "This software is not released under the MIT License.": None,
+        "The license was discussed under the GPL heading.": None,
+    }
+    for text, expected in cases.items():
+        assert [(x["licence"], x["version"]) for x in licences(text)] == ([expected] if expected else []), text
+
+
+def test_licences_agree_with_a_plain_search():
+    """Lines with and without notices, each judged on its own, against all of them in one text."""
+    rng = np.random.default_rng(11)
+    known = list(license_scan.SENTENCES)
+    forms = {license_scan.normalised(s)[0]: name for s, name in license_scan.SENTENCES.items()}
+    short = {names[0]: licence for licence, names in license_scan.RULES if len(names) == 1}
+    for _ in range(20):
+        lines = [str(known[rng.integers(len(known))]) if rng.random() < 0.5 else "plain words about nothing" for _ in range(30)]
+        lines = [x for line in lines for x in (line + ".", "and so on.")]
+        expected = [short[name] for line in lines if (name := forms.get(license_scan.normalised(line)[0])) in short]
+        found = licences("\n".join(lines))
+        assert [x["licence"] for x in found] == expected
+        assert all("\n".join(lines)[x["first"] : x["last"]] + "." in lines for x in found)
+
+
 def licences(text):
-    known = {form: name for name, form in license_scan.SENTENCES.items()}
-    return license_scan.find_licences(text, known, license_scan.sentence_pattern(known), {names: licence for licence, names in license_scan.RULES})
+    return license_scan.find_licences(text, *license_scan.known_forms(license_scan.SENTENCES), {names: licence for licence, names in license_scan.RULES})
