@@ -5,17 +5,21 @@ often enough and what follows it is distributed differently from what follows
 the next shorter context. It is only tried if both its shorter parts were kept, so the tree
 grows level by level until no context passes; nothing else limits its depth or size.
 
-Counts and contexts stay in tables. Texts are read in parts; for each level, a part sends its
+Texts are read once and stored in parts, as numbers of words. For each level, a part sends its
 distinct strings of words to where they are added up, and gets back the totals and the
-kept contexts of its own strings only.
+kept contexts of its own strings only. What a part was told is stored beside it, so that no
+level is worked out twice.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,51 +32,57 @@ LEAST_COUNT = 8
 #: Divergence, in nats, of what follows a context from what follows the next shorter one that makes it worth keeping.
 LEAST_DIVERGENCE = 0.01
 #: Bytes of text that are counted and looked up together, and parts whose strings one task adds up.
-GROUP_BYTES = 4 << 20
-PARTS_ADDED = 8
+GROUP_BYTES = 8 << 20
+PARTS_ADDED = 4
 #: Symbols that open and close a text.
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NOBODY = -1
-ANSWERS = "_part int, level int, share int, totals binary, keys binary, follow binary"
+#: What parts send and are told: packed numbers by level and kind. Kinds from 0 on are shares of the range of hashes.
+ROWS = "_part bigint, level int, kind int, a binary, b binary"
+_ROWS = pa.schema([("_part", pa.int64()), ("level", pa.int32()), ("kind", pa.int32()), ("a", pa.binary()), ("b", pa.binary())])
+#: Kinds of stored rows: each place's string (with the words, or else the places), kept contexts with the different symbols after them, and words per text with whether it is learned from.
+_STRINGS, _KEPT, _TEXTS = -1, -2, -3
 
 
 class Level(NamedTuple):
     """Strings of one length that end at ``places``, the places whose context is tried.
 
-    ``distinct`` has the strings' hashes in order and ``which`` each place's string among
-    them. ``context`` and ``before`` are the hash of the symbols before and their count in
-    training. ``seen`` counts the string in training, and ``follow`` the different symbols
-    after the context, 0 if it was not kept; both are None until they are known.
+    ``seen`` counts each string in training. ``context`` is the number of the string before, one
+    symbol shorter, among the part's strings of that length, and ``before`` its count in
+    training. ``follow`` counts the different symbols after the context, 0 if it was not kept.
     """
 
     places: np.ndarray
-    distinct: np.ndarray
-    which: np.ndarray
+    seen: np.ndarray
     context: np.ndarray
     before: np.ndarray
-    seen: np.ndarray | None = None
-    follow: np.ndarray | None = None
+    follow: np.ndarray
 
 
-def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and the place of each value among them."""
-    found, rank = np.unique(values, return_inverse=True)
-    return found, rank.astype(np.int32)
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte, all lowest bytes first and without the highest ones that are 0 everywhere, after their number."""
+    planes = -(-int(values.view(np.uint64).max(initial=0)).bit_length() // 8)
+    return len(values).to_bytes(8, "little") + values.view(np.uint8).reshape(-1, 8).T[:planes].tobytes()
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte, all lowest bytes first, so that the zeros of small values compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _unpacked(value: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    raw = np.frombuffer(value.as_buffer(), np.uint8)
+    n = int.from_bytes(raw[:8].tobytes(), "little")
+    out = np.zeros((n, 8), np.uint8)
+    if n:
+        planes = raw[8:].reshape(-1, n)
+        out[:, : len(planes)] = planes.T
+    return out.view(kind).ravel()
 
 
-def _unpacked(value: pa.BinaryScalar, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _table(rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True) if rows else [[]] * 5, _ROWS, strict=True)], schema=_ROWS)
 
 
-def _symbols(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' symbols, each text between a start and an end, and the number of words per text."""
-    data, offsets = text_bytes(texts["text"])
+    data, offsets = text_bytes(texts)
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for first, last in pieces(offsets):
         raw = LOWER[data[offsets[first] : offsets[last]]]
@@ -88,65 +98,105 @@ def _symbols(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return own, counts
 
 
-def _levels(own: np.ndarray, answers: dict[int, dict[str, np.ndarray]], settled: int) -> list[Level]:
-    """The strings of 1, 2, ... symbols: ``settled`` levels whose contexts are decided, and the next one."""
-    n, key, levels = len(own), own, []
-    places, context, before = np.arange(n), np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for depth in range(settled + 1):
-        known = answers.get(depth, {})
-        level = Level(places, *_ranked(key[places]), context, before)
-        if "totals" in known or not n or not len(places):
-            level = level._replace(seen=known.get("totals", np.zeros(0, np.int64))[level.which])
-        if depth == settled:
-            return [*levels, level]
-        follow = np.ones(n, np.int64)
-        if depth:
-            follow = np.zeros(len(places), np.int64)
-            if "keys" in known:
-                at = np.minimum(np.searchsorted(known["keys"], context), len(known["keys"]) - 1)
-                follow = np.where(known["keys"][at] == context, known["follow"][at], 0)
-        levels.append(level._replace(follow=follow))
-        # A longer context is tried where both its shorter parts were kept; the start of a text is never predicted.
-        kept, seen = np.zeros(n, bool), np.zeros(n, np.int64)
-        kept[places], seen[places] = follow > 0, level.seen
-        places = np.flatnonzero(kept[1:] & kept[:-1] & (seen[:-1] >= LEAST_COUNT) & (own[1:] != _START)) + 1
-        context, before = key[places - 1], seen[places - 1]
-        key = np.concatenate([key[:1], mixed(key[:-1] * _STEP + own[1:])])
-    return levels
-
-
-def _answers(table: pa.Table) -> dict[int, dict[str, np.ndarray]]:
-    """What a part was told so far, by level."""
-    found: dict[int, dict[str, np.ndarray]] = {}
-    rows = sorted((r for r in zip(*(table[c] for c in ("level", "share", "totals", "keys", "follow")), strict=True) if r[0].is_valid), key=lambda r: (r[0].as_py(), r[1].as_py()))
-    for level, _, *values in rows:
-        own = found.setdefault(level.as_py(), {})
-        for name, value, kind in zip(("totals", "keys", "follow"), values, (np.int64, np.uint64, np.int64), strict=True):
-            if value.is_valid:
-                own[name] = np.concatenate([own.get(name, np.zeros(0, kind)), _unpacked(value, kind)])
-    return found
-
-
-def _weights(texts: pa.Table, counts: np.ndarray) -> np.ndarray:
-    return np.repeat(texts["_train"].to_numpy().astype(np.int64), counts + 2)
+def _sent(part: int, depth: int, keys: np.ndarray, weight: np.ndarray, shares: int) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """Rows with how often each string occurs in training, by share of the range of hashes; the strings, and each place's string among them."""
+    distinct, which = np.unique(keys, return_inverse=True)
+    n = np.bincount(which, weight, len(distinct)).astype(np.int64)
+    edges = np.array([k * 2**64 // shares for k in range(1, shares)], np.uint64)
+    cuts = [0, *np.searchsorted(distinct, edges), len(n)]
+    rows = [(part, depth, share, _packed(np.diff(distinct[a:b], prepend=np.uint64(0))), _packed(n[a:b])) for share, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+    return rows, distinct, which.astype(np.int64)
+
+
+def _in_parts(shares: int):
+    """Store texts in parts, and send how often each word occurs."""
+
+    def split(batches):
+        number = count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            _, offsets = text_bytes(batch.column(2))
+            for first, last in pieces(offsets, GROUP_BYTES):
+                texts, part = batch.slice(first, last - first), next(number)
+                train = texts.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+                own, counts = _symbols(texts.column(2))
+                rows, words, which = _sent(part, 0, own, np.repeat(train, counts + 2), shares)
+                table = _table([*rows, (part, 0, _STRINGS, _packed(which), _packed(words)), (part, 0, _TEXTS, _packed(counts), _packed(train))])
+                ids = pa.array([None] * (len(table) - 1) + [texts.column(0).to_pylist()], pa.list_(batch.column(0).type))
+                yield from table.append_column("ids", ids).to_batches()
+
+    return split
+
+
+class _Part:
+    """What is stored of a part and what it was told, by level."""
+
+    def __init__(self, table: pa.Table):
+        self.number = table["_part"][0].as_py()
+        self.places, self.strings, self.totals, self.kept = ({} for _ in range(4))
+        levels, kinds = table["level"].to_numpy(), table["kind"].to_numpy()
+        for k in np.lexsort((kinds, levels)).tolist():
+            level, kind, a, b = int(levels[k]), kinds[k], table["a"][k], table["b"][k]
+            if kind >= 0:
+                self.totals[level] = np.concatenate([self.totals.get(level, np.zeros(0, np.int64)), _unpacked(a)])
+            elif kind == _KEPT:
+                self.kept[level] = _unpacked(a), _unpacked(b)
+            elif kind == _TEXTS:
+                self.counts, self.train = _unpacked(a), _unpacked(b)
+            elif level:
+                self.strings[level], self.places[level] = _unpacked(a), np.cumsum(_unpacked(b))
+            else:
+                self.strings[0] = _unpacked(a)
+                self.own, self.places[0] = _unpacked(b, np.uint64)[self.strings[0]], np.arange(len(self.strings[0]))
+
+    def weights(self, places: np.ndarray) -> np.ndarray:
+        return np.repeat(self.train.astype(np.int8), self.counts + 2)[places]
+
+    def rows(self, depth: int, places: np.ndarray) -> np.ndarray:
+        """Where ``places`` are among those of a level."""
+        row = np.zeros(len(self.own), np.int32)
+        row[self.places[depth]] = np.arange(len(self.places[depth]))
+        return row[places]
+
+    def keys(self, depth: int, places: np.ndarray) -> np.ndarray:
+        """Hashes of the strings of ``depth`` + 1 symbols that end at ``places``."""
+        key = self.own[places - depth]
+        for k in range(depth - 1, -1, -1):
+            key = mixed(key * _STEP + self.own[places - k])
+        return key
+
+    def level(self, depth: int) -> Level:
+        """The strings of ``depth`` + 1 symbols; it takes the level before as well."""
+        places, none = self.places[depth], np.zeros(0, np.int64)
+        seen = self.totals.get(depth, none)[self.strings[depth]]
+        if not depth:
+            return Level(places, seen, np.zeros(len(places), np.int64), np.zeros(len(places), np.int64), np.ones(len(places), np.int64))
+        context = self.strings[depth - 1][self.rows(depth - 1, places - 1)]
+        totals = self.totals.get(depth - 1, none)
+        follow = np.zeros(len(totals), np.int64)
+        if depth in self.kept:
+            at, different = self.kept[depth]
+            follow[at] = different
+        return Level(places, seen, context, totals[context], follow[context])
+
+    def tried(self, depth: int) -> np.ndarray:
+        """Places whose context of ``depth`` symbols is tried: both its shorter parts were kept. The start of a text is never predicted."""
+        last = self.level(depth - 1)
+        kept, often = np.zeros(len(self.own), bool), np.zeros(len(self.own), bool)
+        kept[last.places], often[last.places] = last.follow > 0, (last.follow > 0) & (last.seen >= LEAST_COUNT)
+        places = np.flatnonzero(kept[1:] & often[:-1]) + 1
+        return places[self.own[places] != _START]
 
 
 def _count(depth: int, shares: int):
-    """Send how often a part's training texts have each string of ``depth`` + 1 symbols, by share of the range of hashes."""
-    edges = np.array([k * 2**64 // shares for k in range(1, shares)], np.uint64)
+    """Send how often a part's training texts have each string of ``depth`` + 1 symbols."""
 
-    def count(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        out = []
-        if len(texts):
-            own, counts = _symbols(texts)
-            level = _levels(own, _answers(answers), depth)[-1]
-            n = np.bincount(level.which, _weights(texts, counts)[level.places], len(level.distinct)).astype(np.int64)
-            cuts = [0, *np.searchsorted(level.distinct, edges), len(n)]
-            out = [(texts["_part"][0].as_py(), depth, share, _packed(np.diff(level.distinct[a:b], prepend=np.uint64(0))), _packed(n[a:b])) for share, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True) if out else [[]] * 5, kinds, strict=True)], ["_part", "level", "share", "keys", "n"])
+    def count_strings(table: pa.Table) -> pa.Table:
+        part = _Part(table)
+        places = part.tried(depth)
+        rows, _, which = _sent(part.number, depth, part.keys(depth, places), part.weights(places), shares)
+        return _table([*rows, (part.number, depth, _STRINGS, _packed(which), _packed(np.diff(places, prepend=0)))])
 
-    return count
+    return count_strings
 
 
 def _add(sent: pa.Table) -> pa.Table:
@@ -154,44 +204,38 @@ def _add(sent: pa.Table) -> pa.Table:
 
     One more answer, to no part, has the sum over the strings, their number and how many occur once.
     """
-    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent["keys"]]
-    distinct, which = _ranked(np.concatenate(keys))
-    totals = np.bincount(which, np.concatenate([_unpacked(x, np.int64) for x in sent["n"]])).astype(np.int64)
+    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in sent["a"]]
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(which, np.concatenate([_unpacked(x) for x in sent["b"]])).astype(np.int64)
     real = totals[distinct != _START]
     sums = np.array([real.sum(), np.count_nonzero(real), np.count_nonzero(real == 1)])
-    answers = [*(_packed(x) for x in np.split(totals[which], np.cumsum([len(x) for x in keys])[:-1])), _packed(sums)]
-    places = [[*sent[c].to_pylist(), last] for c, last in (("_part", _NOBODY), ("level", sent["level"][0].as_py()), ("share", sent["share"][0].as_py()))]
-    empty = pa.nulls(len(answers), pa.binary())
-    return pa.table([*(pa.array(x, pa.int32()) for x in places), pa.array(answers, pa.binary()), empty, empty], ["_part", "level", "share", "totals", "keys", "follow"])
+    level, share = sent["level"][0].as_py(), sent["kind"][0].as_py()
+    answers = np.split(totals[which], np.cumsum([len(x) for x in keys])[:-1])
+    return _table([*((part, level, share, _packed(x), None) for part, x in zip(sent["_part"].to_pylist(), answers, strict=True)), (_NOBODY, level, share, _packed(sums), None)])
 
 
 def _try_contexts(depth: int, tokens: int):
     """A part's share in each tried context: the log likelihood ratio to the shorter one, and the different symbols that follow."""
 
-    def compare(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        part, key, n, logs, follow = [], [], [], [], []
-        if len(texts):
-            own, counts = _symbols(texts)
-            *_, shorter, level = _levels(own, _answers(answers), depth)
-            weight = _weights(texts, counts)[level.places]
-            at = np.searchsorted(shorter.places, level.places)
-            ratio = np.log(np.maximum(level.seen, 1) / np.maximum(level.before, 1)) - np.log(np.maximum(shorter.seen[at], 1) / (np.maximum(shorter.before[at], 1) if depth > 1 else tokens))
-            key, which = _ranked(level.context)
-            n = np.zeros(len(key), np.int64)
-            n[which] = level.before
-            logs, follow = np.bincount(which, weight * ratio, len(key)), np.bincount(which, weight / np.maximum(level.seen, 1), len(key))
-            part = np.full(len(key), texts["_part"][0].as_py())
-        return pa.table([pa.array(part, pa.int32()), pa.array(np.asarray(key, np.uint64).view(np.int64)), pa.array(n, pa.int64()), pa.array(logs, pa.float64()), pa.array(follow, pa.float64())], ["_part", "key", "n", "logs", "follow"])
+    def compare(table: pa.Table) -> pa.Table:
+        part = _Part(table)
+        shorter, level = part.level(depth - 1), part.level(depth)
+        weight, at = part.weights(level.places), part.rows(depth - 1, level.places)
+        ratio = np.log(np.maximum(level.seen, 1) / np.maximum(level.before, 1)) - np.log(np.maximum(shorter.seen[at], 1) / (np.maximum(shorter.before[at], 1) if depth > 1 else tokens))
+        size = len(part.totals.get(depth - 1, ()))
+        key, n = np.zeros(size, np.uint64), np.zeros(size, np.int64)
+        key[level.context], n[level.context] = part.keys(depth - 1, level.places - 1), level.before
+        logs, follow = np.bincount(level.context, weight * ratio, size), np.bincount(level.context, weight / np.maximum(level.seen, 1), size)
+        tried = np.flatnonzero(n)
+        return pa.table([np.full(len(tried), part.number), tried, key[tried].view(np.int64), n[tried], logs[tried].astype(float), follow[tried].astype(float)], ["_part", "at", "key", "n", "logs", "follow"])
 
     return compare
 
 
 def _pack_contexts(depth: int):
     def pack(rows: pa.Table) -> pa.Table:
-        keys = rows["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        values = [_packed(keys[order]), _packed(np.round(rows["follow"].to_numpy()[order]).astype(np.int64))]
-        return pa.table([rows["_part"][:1], pa.array([depth], pa.int32()), pa.array([0], pa.int32()), pa.nulls(1, pa.binary()), *(pa.array([x], pa.binary()) for x in values)], ["_part", "level", "share", "totals", "keys", "follow"])
+        order = np.argsort(rows["at"].to_numpy())
+        return _table([(rows["_part"][0].as_py(), depth, _KEPT, _packed(rows["at"].to_numpy()[order]), _packed(np.round(rows["follow"].to_numpy()[order]).astype(np.int64)))])
 
     return pack
 
@@ -224,46 +268,47 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     N all and V the different tokens in training. ``score`` is the log10
     probability of the text by the suffix tree, for which all unknown words are
     one symbol. A null text counts as empty. Repeated rows are scored, and learned from, as
-    often as they occur; rows without an id are spread by their text.
+    often as they occur, with or without an id.
     """
-    parts = text_volume(docs) // GROUP_BYTES + 1
-    part = F.expr(f"cast(pmod(if(doc_id is null, xxhash64(text), xxhash64(doc_id)), {parts}) as int)")
-    rows = docs.select("doc_id", F.coalesce(train, F.lit(True)).alias("_train"), "text", part.alias("_part"))
-    answers = docs.sparkSession.createDataFrame([], ANSWERS)
+    shares = text_volume(docs) // GROUP_BYTES // PARTS_ADDED + 1
+    identity = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.coalesce(train, F.lit(True)).alias("_train"), "text")
+    sent = stored(rows.mapInArrow(_in_parts(shares), f"{ROWS}, ids array<{identity}>"))
+    ids = sent.where(F.col("kind") == _TEXTS)
+    told, depth = sent.where("kind < 0").drop("ids"), 0
 
-    def told(function, schema: str) -> DataFrame:
-        return rows.groupBy("_part").cogroup(answers.groupBy("_part")).applyInArrow(function, schema)
+    def near() -> DataFrame:
+        """The texts, and what parts know of this level and the two before."""
+        return told.where((F.col("level") >= depth - 2) | (F.col("level") == 0) & (F.col("kind") < 0)).groupBy("_part")
 
-    depth = 0
     while True:
-        sent = told(_count(depth, parts // PARTS_ADDED + 1), "_part int, level int, share int, keys binary, n binary")
-        added = stored(sent.groupBy("share").applyInArrow(_add, ANSWERS))
-        answers = answers.unionByName(added.where(F.col("_part") != _NOBODY))
+        added = stored(sent.where("kind >= 0").select(*_ROWS.names).groupBy("kind").applyInArrow(_add, ROWS))
+        told = told.unionAll(added.where(F.col("_part") != _NOBODY))
         if not depth:
-            sums = [_unpacked(pa.scalar(bytes(r["totals"]), pa.binary()), np.int64) for r in added.where(F.col("_part") == _NOBODY).collect()]
+            sums = [_unpacked(pa.scalar(bytes(r["a"]), pa.binary())) for r in added.where(F.col("_part") == _NOBODY).select("a").collect()]
             tokens, different, once = np.sum([np.zeros(3, np.int64), *sums], axis=0).tolist()
         else:
-            tried = stored(told(_try_contexts(depth, max(tokens, 1)), "_part int, key bigint, n bigint, logs double, follow double"))
+            tried = stored(near().applyInArrow(_try_contexts(depth, max(tokens, 1)), "_part bigint, at bigint, key bigint, n bigint, logs double, follow double"))
             tree = tried.groupBy("key").agg(F.max("n").alias("n"), F.sum("logs").alias("logs"), F.sum("follow").alias("follow")).where(F.col("logs") / F.col("n") >= LEAST_DIVERGENCE).select("key", "follow")
-            kept = stored(tried.select("_part", "key").join(tree, "key").groupBy("_part").applyInArrow(_pack_contexts(depth), ANSWERS))
+            kept = stored(tried.select("_part", "at", "key").join(tree, "key").groupBy("_part").applyInArrow(_pack_contexts(depth), ROWS))
             if kept.isEmpty():
                 break
-            answers = answers.unionByName(kept)
+            told = told.unionAll(kept)
         depth += 1
+        sent = stored(near().applyInArrow(_count(depth, shares), ROWS))
+        told = told.unionAll(sent.where("kind < 0"))
 
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        own, counts = _symbols(texts)
-        levels = _levels(own, _answers(answers), depth)[:-1]
-        places = np.flatnonzero(own != _START)
+    def score(texts: pa.Table, table: pa.Table) -> pa.Table:
+        part = _Part(table)
+        levels, ends = [part.level(k) for k in range(depth)], np.concatenate([[0], np.cumsum(part.counts + 1)])
+        places = np.flatnonzero(part.own != _START)
         seen, scores = levels[0].seen[places], np.log10(chances(levels, tokens, once, places))
-        ends = np.concatenate([[0], np.cumsum(counts + 1)])
         sums = [np.add.reduceat(x, ends[:-1]) for x in (np.ones(len(seen), np.int64), (seen > 0).astype(np.int64), np.log10((seen + 1) / (tokens + different + 1)), scores)]
-        held_out = pa.array(~texts["_train"].to_numpy().astype(bool))
-        return pa.table([texts["doc_id"], held_out, *sums[:2], np.full(len(counts), tokens), *sums[2:]], names)
+        return pa.table([texts["ids"].combine_chunks().flatten(), pa.array(part.train == 0), *sums[:2], np.full(len(part.counts), tokens), *sums[2:]], names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return told(score, schema)
+    schema = f"doc_id {identity}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return ids.select("_part", "ids").groupBy("_part").cogroup(told.groupBy("_part")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
