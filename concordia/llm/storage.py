@@ -3,32 +3,56 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import ensure_checkpoint_dir
 
 
+def _write(df: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.options(**options).mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark gives up the shuffle files of queries that ran in the block."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def written(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Later stages then start from the stored rows: they neither compute ``df``
     again nor depend on files that a lost executor held.
     """
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, {})[0]
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``written``, after which Spark gives up the shuffle files that led to the stored rows."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name)
-    conf.set(name, "true")
-    try:
-        return written(df)
-    finally:
-        conf.set(name, before)
+def stored(df: DataFrame, **options: str) -> DataFrame:
+    """``written`` with options for the writer, after which Spark gives up the shuffle files that led to the stored rows."""
+    with _freed_shuffles(df.sparkSession):
+        return _write(df, options)[0]
+
+
+@contextmanager
+def for_a_while(df: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """``stored``, but the table is deleted after the block; what follows from it must be stored by then."""
+    spark = df.sparkSession
+    with _freed_shuffles(spark):
+        table, path = _write(df, options)
+    yield table
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def text_volume(df: DataFrame, column: str = "text") -> int:

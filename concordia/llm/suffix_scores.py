@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .storage import stored, text_volume
+from .storage import for_a_while, stored, text_volume
 from .words import LOWER, mixed, pieces, rolling_sums, span_hashes, text_bytes, word_spans
 
 #: Times that a context must occur in training.
@@ -34,6 +34,8 @@ LEAST_DIVERGENCE = 0.01
 #: Bytes of text that are counted and looked up together, and parts whose strings one task adds up.
 GROUP_BYTES = 8 << 20
 PARTS_ADDED = 4
+#: How tables between levels are written.
+SMALL = {"compression": "zstd"}
 #: Symbols that open and close a text.
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -273,30 +275,36 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     shares = text_volume(docs) // GROUP_BYTES // PARTS_ADDED + 1
     identity = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce(train, F.lit(True)).alias("_train"), "text")
-    sent = stored(rows.mapInArrow(_in_parts(shares), f"{ROWS}, ids array<{identity}>"))
-    ids = sent.where(F.col("kind") == _TEXTS)
-    told, depth = sent.where("kind < 0").drop("ids"), 0
+    sending = rows.mapInArrow(_in_parts(shares), f"{ROWS}, ids array<{identity}>")
+    ids = told = None
+    depth = 0
 
     def near() -> DataFrame:
         """The texts, and what parts know of this level and the two before."""
         return told.where((F.col("level") >= depth - 2) | (F.col("level") == 0) & (F.col("kind") < 0)).groupBy("_part")
 
     while True:
-        added = stored(sent.where("kind >= 0").select(*_ROWS.names).groupBy("kind").applyInArrow(_add, ROWS))
+        with for_a_while(sending, **SMALL) as sent:
+            own = stored(sent.where("kind < 0"), **SMALL)
+            added = stored(sent.where("kind >= 0").select(*_ROWS.names).groupBy("kind").applyInArrow(_add, ROWS), **SMALL)
+        if not depth:
+            ids, told = own.where(F.col("kind") == _TEXTS), own.drop("ids")
+        else:
+            told = told.unionAll(own)
         told = told.unionAll(added.where(F.col("_part") != _NOBODY))
         if not depth:
             sums = [_unpacked(pa.scalar(bytes(r["a"]), pa.binary())) for r in added.where(F.col("_part") == _NOBODY).select("a").collect()]
             tokens, different, once = np.sum([np.zeros(3, np.int64), *sums], axis=0).tolist()
         else:
-            tried = stored(near().applyInArrow(_try_contexts(depth, max(tokens, 1)), "_part bigint, at bigint, key bigint, n bigint, logs double, follow double"))
-            tree = tried.groupBy("key").agg(F.max("n").alias("n"), F.sum("logs").alias("logs"), F.sum("follow").alias("follow")).where(F.col("logs") / F.col("n") >= LEAST_DIVERGENCE).select("key", "follow")
-            kept = stored(tried.select("_part", "at", "key").join(tree, "key").groupBy("_part").applyInArrow(_pack_contexts(depth), ROWS))
+            trial = near().applyInArrow(_try_contexts(depth, max(tokens, 1)), "_part bigint, at bigint, key bigint, n bigint, logs double, follow double")
+            with for_a_while(trial, **SMALL) as tried:
+                tree = tried.groupBy("key").agg(F.max("n").alias("n"), F.sum("logs").alias("logs"), F.sum("follow").alias("follow")).where(F.col("logs") / F.col("n") >= LEAST_DIVERGENCE).select("key", "follow")
+                kept = stored(tried.select("_part", "at", "key").join(tree, "key").groupBy("_part").applyInArrow(_pack_contexts(depth), ROWS), **SMALL)
             if kept.isEmpty():
                 break
             told = told.unionAll(kept)
         depth += 1
-        sent = stored(near().applyInArrow(_count(depth, shares), ROWS))
-        told = told.unionAll(sent.where("kind < 0"))
+        sending = near().applyInArrow(_count(depth, shares), ROWS)
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
         part = _Part(table)
