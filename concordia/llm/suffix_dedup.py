@@ -7,7 +7,9 @@ surroundings of an anchor occur in an earlier document, all windows around it
 go at once. Where they differ but may still share a window, at the edges of
 passages, the surrounding bytes are fetched and their suffixes are sorted:
 multikey quicksort down to a shallow depth, then blind tries for suffixes that
-still agree.
+still agree. A window reaches at least ``SIDE`` bytes beyond its anchor on one
+side, so only anchors that agree there meet: a common string in otherwise
+different texts costs no comparison.
 """
 
 from __future__ import annotations
@@ -29,12 +31,16 @@ ANCHOR = 16
 #: Bytes that two windows with a common anchor must share on one side of it at least.
 SIDE = (WIDTH - ANCHOR) // 2
 #: Bytes of text for each group of anchors that is matched at once.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 16 << 20
+#: Bytes of text whose anchors a task finds at once.
+FIND_BYTES = 12 << 20
 #: Anchors whose surroundings are sorted at once, but for one that more documents share.
 SLICE = 1 << 14
 #: Bytes of prefix that multikey quicksort compares, a word of 8 at a time.
 SHALLOW = 16
 
+HALF = np.uint64(2**24 - 1)
+
 
 def _slide(x: np.ndarray, n: int, f) -> np.ndarray:
     """``f`` (minimum or maximum) over every ``n`` neighbours."""
@@ -45,14 +51,14 @@ def _slide(x: np.ndarray, n: int, f) -> np.ndarray:
 
 
 def anchors(raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
-    """The anchors of documents laid end to end: row, place, hash, and a 64-bit hash of the surroundings in three parts.
+    """The anchors of documents laid end to end: row, place, hash, and hashes of 48 bits of what lies around them.
 
-    The first 12 bits cover the bytes next to the anchor on its left, the next 12
-    those on its right, the rest everything that windows with it can reach.
+    ``around`` covers everything that windows with the anchor can reach. The lower half of
+    ``sides`` covers the ``SIDE`` bytes on its left, the upper half those on its right.
     """
     n, reach = len(raw), WIDTH - ANCHOR
     if n < WIDTH:
-        return {k: np.zeros(0, np.int64) for k in ("row", "place", "hash", "around")}
+        return {k: np.zeros(0, np.int64) for k in ("row", "place", "hash", "around", "sides")}
     sums, at = rolling_sums(raw), np.arange(n - ANCHOR + 1)
     start, end = np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
     hashes = span_hashes(sums, at, at + ANCHOR)
@@ -66,26 +72,26 @@ def anchors(raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     left = span_hashes(sums, np.maximum(at - SIDE, start[at]), at)
     right = span_hashes(sums, at + ANCHOR, np.minimum(at + ANCHOR + SIDE, end[at]))
     whole = span_hashes(sums, low, high) ^ mixed((at - low).astype(np.uint64))
-    part = np.uint64(0xFFF)
     return {
         "row": np.searchsorted(bounds, at, side="right") - 1,
         "place": at - start[at],
         "hash": hashes[at],
-        "around": (left & part) | ((right & part) << np.uint64(12)) | (whole << np.uint64(24)),
+        "around": whole & np.uint64(2**48 - 1),
+        "sides": (left & HALF) | ((right & HALF) << np.uint64(24)),
     }
 
 
-def _pack(x: np.ndarray, planes: int = 3) -> bytes:
-    """Numbers of 16 bits for each plane, plane by plane; planes of zeros compress to nothing."""
-    return np.ascontiguousarray(x.astype(np.uint64).view(np.uint16).reshape(-1, 4).T[:planes]).tobytes()
+def _pack(x: np.ndarray) -> bytes:
+    """Numbers of 48 bits in planes of 16 bits; planes of zeros compress to nothing."""
+    return np.ascontiguousarray(x.astype(np.uint64).view(np.uint16).reshape(-1, 4).T[:3]).tobytes()
 
 
-def _unpack(column: pa.ChunkedArray, planes: int = 3) -> np.ndarray:
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
     out = []
     for x in column:
-        read = np.frombuffer(x.as_buffer(), np.uint16).reshape(planes, -1)
+        read = np.frombuffer(x.as_buffer(), np.uint16).reshape(3, -1)
         full = np.zeros((read.shape[1], 4), np.uint16)
-        full[:, :planes] = read.T
+        full[:, :3] = read.T
         out.append(full.view(np.uint64).ravel())
     return np.concatenate(out)
 
@@ -103,9 +109,9 @@ def _first(new: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
 
-def _windows(place: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of all bytes in windows that hold the anchor at ``place`` of a text of ``size`` bytes."""
-    return np.maximum(place - (WIDTH - ANCHOR), 0), np.minimum(place, size - WIDTH) + WIDTH
+def _windows(place: np.ndarray, size: np.ndarray, least: np.ndarray | int = 0, most: np.ndarray | int = WIDTH - ANCHOR) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all bytes in windows that hold the anchor at ``place`` of a text of ``size`` bytes, after ``least`` to ``most`` bytes."""
+    return np.maximum(place - most, 0), np.minimum(place - least, size - WIDTH) + WIDTH
 
 
 _FOUND = "doc_id bigint, size int, first int, last int, anchor bigint"
@@ -124,20 +130,26 @@ def _exchanged_anchors(docs: DataFrame, groups: int) -> DataFrame:
     on the spot and only passes through.
     """
 
-    def find(batches):
+    def some_at_once(batches):
         for batch in batches:
             batch = batch.filter(batch.column(0).is_valid())
+            for a, b in pieces(text_bytes(batch.column(1))[1], FIND_BYTES):
+                yield batch.slice(a, b - a)
+
+    def find(batches):
+        for batch in some_at_once(batches):
             data, offsets = text_bytes(batch.column(1))
             ids, sizes = batch.column(0).to_numpy(), np.diff(offsets).astype(np.int32)
             parts = [anchors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) | {"base": a} for a, b in pieces(offsets)]
             if not parts:
                 continue
             row = np.concatenate([x["row"] + x["base"] for x in parts])
-            place, hashes, around = (np.concatenate([x[k] for x in parts]).astype(np.uint64) for k in ("place", "hash", "around"))
+            place, hashes, around, sides = (np.concatenate([x[k] for x in parts]).astype(np.uint64) for k in ("place", "hash", "around", "sides"))
+            del parts
             key = hashes & np.uint64(2**48 - 1)
             order = np.lexsort((ids[row], around, key)) if len(row) else np.zeros(0, np.int64)
-            row, place, key, around, group = row[order], place[order], key[order], around[order], (hashes[order] >> np.uint64(48)) % np.uint64(groups)
-            again = ids[row] > ids[row[_first(_new(key, around))]] if len(row) else np.zeros(0, bool)
+            row, place, key, around, sides, group = row[order], place[order], key[order], around[order], sides[order], (hashes[order] >> np.uint64(48)) % np.uint64(groups)
+            again = ids[row] > ids[row[_first(_new(key, around, sides))]] if len(row) else np.zeros(0, bool)
             first, last = _windows(place[again].astype(np.int64), sizes[row[again]])
             done = merge_spans(row[again], first, last)
             keep = np.flatnonzero(~again)
@@ -152,12 +164,12 @@ def _exchanged_anchors(docs: DataFrame, groups: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict(
                         {
                             "part": pa.array([g], pa.int32()), "ids": pa.array([ids[used]], pa.list_(pa.int64())), "sizes": pa.array([sizes[used]], pa.list_(pa.int32())),
-                            "keys": [_pack(key[own])], "around": [_pack(around[own], 4)], "rows": [_pack(index[: len(own)])], "places": [_pack(place[own])],
+                            "keys": [_pack(key[own])], "around": [_pack(around[own])], "sides": [_pack(sides[own])], "rows": [_pack(index[: len(own)])], "places": [_pack(place[own])],
                             "gone": [_pack(np.concatenate([index[len(own) :], spans[1], spans[2]]))],
                         }
                     )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(find, "part int, ids array<bigint>, sizes array<int>, keys binary, around binary, rows binary, places binary, gone binary")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(find, "part int, ids array<bigint>, sizes array<int>, keys binary, around binary, sides binary, rows binary, places binary, gone binary")
 
 
 def _match(table: pa.Table) -> pa.Table:
@@ -167,34 +179,34 @@ def _match(table: pa.Table) -> pa.Table:
     base = np.concatenate([[0], np.cumsum(counts)])[:-1]
     per = [len(x.as_buffer()) // 6 for x in table["keys"]]
     row = _unpack(table["rows"]).astype(np.int64) + np.repeat(base, per)
-    key, around, place = _unpack(table["keys"]), _unpack(table["around"], 4), _unpack(table["places"]).astype(np.int64)
+    key, around, sides, place = _unpack(table["keys"]), _unpack(table["around"]), _unpack(table["sides"]), _unpack(table["places"]).astype(np.int64)
     out = []
     for k, x in enumerate(table["gone"]):
         if len(x.as_buffer()):
             r, a, b = _unpack(pa.chunked_array([[x.as_py()]])).astype(np.int64).reshape(3, -1)
             out.append(_found(ids[r + base[k]], sizes[r + base[k]], a, b))
     order = np.lexsort((ids[row], around, key))
-    row, key, around, place = row[order], key[order], around[order], place[order]
+    row, key, around, sides, place = row[order], key[order], around[order], sides[order], place[order]
     doc = ids[row]
-    new = _new(key, around)
+    new = _new(key, around, sides)
     again = doc > doc[_first(new)] if len(doc) else np.zeros(0, bool)
     first, last = _windows(place[again], sizes[row[again]])
     out.append(_found(doc[again], sizes[row[again]], first, last))
     # Of rows with equal surroundings the first stands for all; it needs a look if another one shares a whole side.
     one = np.flatnonzero(~again)
-    open_ = np.zeros(len(one), bool)
-    for shift in (0, 12):
-        side = (around[one] >> np.uint64(shift)) & np.uint64(0xFFF)
-        order = np.lexsort((doc[one], side, key[one]))
-        k, s, d = key[one][order], side[order], doc[one][order]
-        group = np.cumsum(_new(k, s)) - 1
-        if len(group):
-            low, high = np.full(group[-1] + 1, np.iinfo(np.int64).max), np.full(group[-1] + 1, np.iinfo(np.int64).min)
-            np.minimum.at(low, group, d)
-            np.maximum.at(high, group, d)
-            open_[order] |= (low != high)[group]
-    one = one[open_]
-    out.append(_found(doc[one], sizes[row[one]], place[one], place[one], key[one]))
+    for right in (0, 1):
+        own = one[place[one] <= sizes[row[one]] - WIDTH + SIDE - 1] if right else one[place[one] >= SIDE]
+        side = (sides[own] >> np.uint64(24 * right)) & HALF
+        order = np.lexsort((side, key[own]))
+        own, side = own[order], side[order]
+        starts = np.flatnonzero(_new(key[own], side))
+        if len(own):
+            shared = np.minimum.reduceat(doc[own], starts) != np.maximum.reduceat(doc[own], starts)
+            shared = np.repeat(shared, np.diff(np.append(starts, len(own))))
+            own, side = own[shared], side[shared]
+        # The lowest bit tells the side on which they agree.
+        asked = mixed(key[own] + mixed(side)) & ~np.uint64(1) | np.uint64(right)
+        out.append(_found(doc[own], sizes[row[own]], place[own], place[own], asked))
     return pa.concat_tables(out)
 
 
@@ -307,7 +319,7 @@ def _text(packed: pa.Scalar, size: int, codec: pa.Codec) -> np.ndarray:
 
 
 def _surroundings(docs: DataFrame, asked: DataFrame, groups: int) -> DataFrame:
-    """The bytes that windows with each asked anchor can reach."""
+    """The bytes that windows with each asked anchor can reach if they hold the whole side on which it agrees with others."""
     lists = asked.groupBy(F.col("doc_id").alias("_doc"), F.col("size").alias("_bytes")).agg(F.collect_list(F.struct("first", "anchor")).alias("_asked"))
     texts = _packed(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")).join(lists, F.expr("doc_id = _doc and _size = _bytes"))
 
@@ -317,13 +329,14 @@ def _surroundings(docs: DataFrame, asked: DataFrame, groups: int) -> DataFrame:
             for doc, size, packed, wanted in zip(*(batch.column(k) for k in range(4)), strict=True):
                 place, anchor = (wanted.values.field(k).to_numpy() for k in (0, 1))
                 raw = _text(packed, size.as_py(), codec)
-                low, high = _windows(place.astype(np.int64), len(raw))
+                right = anchor & 1
+                low, high = _windows(place.astype(np.int64), len(raw), np.where(right, 0, SIDE), np.where(right, SIDE - 1, WIDTH - ANCHOR))
                 bounds = np.stack([low, high], axis=1).ravel()
                 content = spread(raw, bounds, np.arange(0, len(bounds), 2)[: len(place)])
                 offsets = np.concatenate([[0], np.cumsum(high - low)]).astype(np.int32)
                 context = pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(content.tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((anchor.view(np.uint64) % np.uint64(groups)).astype(np.int32)), pa.array(anchor), pa.array(np.full(len(place), doc.as_py())),
+                    [pa.array(((anchor.view(np.uint64) >> np.uint64(1)) % np.uint64(groups)).astype(np.int32)), pa.array(anchor), pa.array(np.full(len(place), doc.as_py())),
                      pa.array(np.full(len(place), len(raw), np.int32)), pa.array(low.astype(np.int32)), pa.array((place - low).astype(np.int32)), context],
                     ["part", "anchor", "doc_id", "size", "first", "reach", "context"],
                 )

@@ -86,6 +86,14 @@ def test_repeated_strings_match_a_plain_search(docs, empty):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+def test_a_common_string_in_different_texts_costs_no_comparison(spark):
+    rng = np.random.default_rng(5)
+    texts = [bytes(rng.integers(97, 123, 240).astype(np.uint8)).decode() for _ in range(6000)]
+    rows = spark.createDataFrame([(k, x[:120] + "twenty bytes in all." + x[120:]) for k, x in enumerate(texts)], "doc_id bigint, text string").repartition(4)
+    matched = suffix_dedup._exchanged_anchors(rows, 1).groupBy("part").applyInArrow(suffix_dedup._match, suffix_dedup._FOUND)
+    assert matched.where("anchor is not null").count() < 50
+
+
 def test_texts_without_ids_keep_their_bytes(spark):
     rows = spark.createDataFrame([(None, PASSAGE), (5, PASSAGE), (6, PASSAGE), (6, PASSAGE)], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, r.text) for r in suffix_dedup.without_repeats(rows).collect()) == [(0, PASSAGE), (5, PASSAGE), (6, ""), (6, "")]
