@@ -198,13 +198,16 @@ def _part_of_file(path: str, start: int, lines: Iterator[bytes], split: _Split)
         yield path, None, None, None, split.header, None, None, malformed, None
 
 
-def _parse(splits: dict[tuple[str, int], _Split], stated: dict[str, Dialect]):
+def _parse(splits: dict[tuple[str, int], _Split], stated: dict[str, Dialect], cut: bool = False):
+    """The lines of all splits; with ``cut`` only the parts of those that borders of splits cut."""
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (path, start, length, size), lines in _runs(batches):
             if length == size:
                 rows = _whole_file(path, list(lines), size, _stated(stated, path))
             else:
                 rows = _part_of_file(path, start, lines, splits[path, start])
+            rows = (row for row in rows if row[6] is not None) if cut else rows
             while some := list(islice(rows, STEP)):
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*some, strict=True), _SCHEMA.types, strict=True)], schema=_SCHEMA)
 
@@ -255,18 +258,20 @@ def read_csv_files(spark: SparkSession, paths: list[str], dialects: dict[str, Di
     stated = dialects or {}
     meta = {"path": "file_path", "start": "file_block_start", "length": "file_block_length", "size": "file_size"}
     scan = spark.read.option("lineSep", "\n").text(paths).select(F.col("value").cast("binary").alias("line"), *[F.col(f"_metadata.{m}").alias(n) for n, m in meta.items()])
-    # Smaller files are never split; their metadata alone keeps them out of the first passes.
+    # Smaller files are never split. The size of splits depends on all files of a scan, so larger
+    # ones have a scan of their own: every pass sees the same splits, and small files make them no larger.
     least = min(_bytes(spark.conf.get(f"spark.sql.files.{name}")) for name in ("openCostInBytes", "maxPartitionBytes"))
-    large = scan.where((F.col("size") > least) & (F.col("length") < F.col("size")))
+    small, larger = scan.where(F.col("size") <= least), scan.where(F.col("size") > least)
+    large = larger.where(F.col("length") < F.col("size"))
 
     surveyed = large.mapInArrow(_survey, "path string, size bigint, total bigint, utf8 boolean, start bigint, counts array<bigint>, marked array<bigint>").collect()
     found = {path: _common_dialect(rows, _stated(stated, path)) for path, rows in _by_path(surveyed)}
     outlines = large.mapInArrow(_outline(found), f"path string, start bigint, header array<string>, outside {_SIDE}, inside {_SIDE}").collect() if found else []
     splits = {(path, start): split for path, rows in _by_path(outlines) for start, split in _chain(rows, found[path]).items()}
 
-    rows = scan.mapInArrow(_parse(splits, stated), LINES)
+    rows = small.unionAll(larger).mapInArrow(_parse(splits, stated), LINES)
     if splits:
-        cut = large.mapInArrow(_parse(splits, stated), LINES).where("text is not null")
+        cut = large.mapInArrow(_parse(splits, stated, cut=True), LINES)
         whole = cut.groupBy("path", "owner").applyInArrow(_join_parts({path: dialect.delimiter for path, dialect in found.items()}), LINES)
         rows = rows.where("text is null").unionByName(whole)
 

@@ -56,6 +56,27 @@ def test_splits_change_nothing(spark, scratch, split):
         assert manifest[name][:2] == (sum(len(r) <= 3 for r in records) - 1, sum(len(r) > 3 for r in records))
 
 
+def test_small_files_beside_a_large_one_change_nothing(spark, scratch):
+    text = "a,b\n" + "".join(f'{k},"x\ny"\n' for k in range(3000))
+    with open(f"{scratch}/large.csv", "w") as file:
+        file.write(text)
+    for k in range(400):
+        with open(f"{scratch}/small{k}.csv", "w") as file:
+            file.write("a,b\n1,2\n")
+    names = {f"spark.sql.files.{name}": value for name, value in (("maxPartitionBytes", "1m"), ("openCostInBytes", "1000"))}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        lines = read_csv_files(spark, [scratch]).lines
+        found = sorted((r.row_index, *r.cells) for r in lines.where("file_name = 'large.csv'").collect())
+        count = lines.count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == [(k, str(k), "x\ny") for k in range(3000)] and count == 3400
+
+
 def test_missing_path_is_an_error(spark, scratch):
     with pytest.raises(AnalysisException):
         read_csv_files(spark, [f"{scratch}/none.csv"])
