@@ -90,6 +90,13 @@ def test_reports_count_their_rows(spark, clean_folder, scratch):
         assert row["records"] == len(spark.read.text(os.path.join(out, row["report"])).collect())
 
 
+def test_reports_are_compressed(spark, scratch):
+    out = os.path.join(scratch, "log")
+    events = spark.range(20_000).selectExpr("id as row_index", "sha1(string(id)) as original_value", "'number extracted from text' as reason")
+    assert publishing.write_counted(events, out) == 20_000
+    assert 2 * sum(os.path.getsize(os.path.join(out, f)) for f in os.listdir(out)) < sum(len(r["value"]) for r in spark.read.text(out).collect())
+
+
 def test_profile_by_country(spark, clean_folder):
     rows = {(r["source_dataset"], r["country_name"], r["column_name"]): tuple(r)[3:] for r in indicator_jobs.profile_columns_by_key(spark, clean_folder).collect()}
     assert rows["econ_export", "CHAD", "country_label"] == (2, 0, 0.0, 2)
