@@ -76,6 +76,7 @@ def test_jobs_leave_their_reports(spark, scratch, clean_folder):
     assert list(map(tuple, table.collect())) == CLEAN
     counts = {n: spark.read.json(os.path.join(scratch, "all", "reports", n)).count() for n in ("summary", "quality", "validation")}
     assert counts["summary"] == 1 and counts["quality"] == 8 and counts["validation"] >= 19
+    assert any(f.endswith(".json.gz") for f in os.listdir(os.path.join(scratch, "all", "reports", "lineage")))
     cleaned = indicator_jobs.clean_source(spark, clean_folder, os.path.join(scratch, "clean"))
     assert cleaned.count() == 2
     assert spark.read.json(os.path.join(scratch, "clean", "profiles")).first()["row_count"] == 2
