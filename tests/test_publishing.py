@@ -81,6 +81,7 @@ def test_jobs_leave_their_reports(spark, scratch, clean_folder):
     assert cleaned.count() == 2
     assert spark.read.json(os.path.join(scratch, "clean", "profiles")).first()["row_count"] == 2
     assert spark.read.json(os.path.join(scratch, "clean", "lineage")).count() > 0
+    assert any(f.endswith(".json.gz") for f in os.listdir(os.path.join(scratch, "clean", "lineage")))
     indicator_jobs.merge_first_non_null(spark, clean_folder, os.path.join(scratch, "merge"))
     assert spark.read.json(os.path.join(scratch, "merge", "reduction")).first().asDict() == {"groups_found": 0, "rows_removed": 0}
 
