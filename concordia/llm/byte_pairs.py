@@ -26,7 +26,7 @@ from .words import pieces, text_bytes
 #: How byte-level tokenizers split a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Bytes of text whose pieces share one index.
-BATCH = 16 << 20
+BATCH = 4 << 20
 _NONE = np.int32(2**31 - 1)
 
 
@@ -212,6 +212,13 @@ def tokenizer(content: str) -> BytePairs:
     return BytePairs(content)
 
 
+def encoded_pieces(coder, column: pa.Array):
+    """(first, last, ids) of each range of texts that ``coder`` encodes together: about ``BATCH`` bytes."""
+    _, offsets = text_bytes(column)
+    for first, last in pieces(offsets, BATCH):
+        yield first, last, coder.encode([x or "" for x in column[first:last].to_pylist()])
+
+
 def encode_texts(docs: DataFrame, content: str) -> DataFrame:
     """(doc_id, ids) of every row: the token ids of its whole text.
 
@@ -223,9 +230,7 @@ def encode_texts(docs: DataFrame, content: str) -> DataFrame:
     def encode(batches):
         coder = tokenizer(content)
         for batch in batches:
-            _, offsets = text_bytes(batch.column(1))
-            for first, last in pieces(offsets, BATCH):
-                ids = coder.encode([x or "" for x in batch.column(1)[first:last].to_pylist()])
+            for first, last, ids in encoded_pieces(coder, batch.column(1)):
                 bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
 
@@ -266,9 +271,7 @@ def round_trips(docs: DataFrame, content: str) -> DataFrame:
     def digest(batches):
         coder, numbers = tokenizer(content), laid_out([b"%d," % i for i in range(1 << 17)])
         for batch in batches:
-            _, offsets = text_bytes(batch.column(1))
-            for first, last in pieces(offsets, BATCH):
-                found = coder.encode([x or "" for x in batch.column(1)[first:last].to_pylist()])
+            for first, last, found in encoded_pieces(coder, batch.column(1)):
                 rows, ids = np.concatenate([[0], np.cumsum([len(x) for x in found])]), np.concatenate(found)
                 del found
                 texts = (hashlib.sha256(x.decode("utf-8", "replace").encode()).hexdigest() for x in joined(ids, rows, *coder.spelled))

@@ -1,6 +1,7 @@
 """URL rules, vector search, source mixing and the pipeline on small rows made up for these tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -101,3 +102,21 @@ def test_word_ids_equal_the_library():
     texts = ["", "Don't stop, a.b C;", "x<|startoftext|>y <|ENDOFTEXT|> <|endoftext|>", "<|endoftext|", "caf́e ́ a　b", "stop, again stop"]
     for _ in range(2):
         assert [x.tolist() for x in words.encode([t.encode() for t in texts])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+class Coder:
+    """Stands in for a tokenizer and notes how much text it gets at once."""
+
+    most = 0
+
+    def encode(self, texts):
+        self.most = max(self.most, sum(map(len, texts)))
+        return [np.zeros(1, np.int32) for _ in texts]
+
+
+def test_byte_pairs_take_a_few_megabytes_at_once():
+    from concordia.llm.byte_pairs import encoded_pieces
+
+    coder = Coder()
+    assert sum(last - first for first, last, _ in encoded_pieces(coder, pa.array(["a" * 100_000] * 100))) == 100
+    assert coder.most <= 4 << 20
