@@ -24,6 +24,7 @@ from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .byte_pairs import spread, tokenizer_file
 from .storage import text_volume
+from .words import pieces, text_bytes
 
 #: Writer settings: encodings by column, bytes of a row group, and rows of a page.
 FORMAT = {
@@ -37,7 +38,11 @@ FORMAT = {
 #: Bytes of text per file.
 FILE_BYTES = 64 << 20
 #: Distinct words whose ids a worker remembers, at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+#: Bytes of text that are encoded together.
+GROUP_BYTES = 2 << 20
+#: A character that parts words for the library, if the tokenizer has one token for it.
+_PART = "\x01"
 
 
 class WordTokens:
@@ -52,6 +57,8 @@ class WordTokens:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = {k: x.content.encode() for k, x in self.library.get_added_tokens_decoder().items()}
+        parting = self.library.encode(_PART, add_special_tokens=False).ids
+        self.parting = parting[0] if len(parting) == 1 else None
         self.forget()
 
     def forget(self) -> None:
@@ -65,17 +72,18 @@ class WordTokens:
     def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids in one array, and the number of ids of each word.
 
-        The library takes many words in one call, parted by a special token,
-        which it always cuts out first. Words that hold special tokens
-        themselves go alone.
+        The library takes many words in one call, with a control character
+        between them that is a token of its own. Where the words hold that
+        character or special tokens themselves, each goes alone.
         """
-        if not self.special or self._is_special(b" ".join(words)):
-            ids = [x.ids for x in self.library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-            return np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
-        mark, text = next(iter(self.special.items()))
-        ids = np.array(self.library.encode_batch_fast([b"".join(w + text for w in words).decode()], add_special_tokens=False)[0].ids, np.int32)
-        ends = np.flatnonzero(ids == mark)
-        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
+        text = f" {_PART} ".encode().join([*words, b""])
+        if self.parting is not None and text.count(_PART.encode()) == len(words) and not self._is_special(text):
+            ids = np.array(self.library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.flatnonzero(ids == self.parting)
+            if len(ends) == len(words):
+                return ids[ids != self.parting], np.diff(ends, prepend=-1) - 1
+        ids = [x.ids for x in self.library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        return np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -99,6 +107,17 @@ def word_tokens(content: str) -> WordTokens:
     return WordTokens(content)
 
 
+def encoded_rows(coder, batch: pa.RecordBatch, end: int):
+    """Batches of doc_id, n_tokens and tokens for the rows of (doc_id, text), about ``GROUP_BYTES`` of text at a time."""
+    _, offsets = text_bytes(batch.column(1))
+    for first, last in pieces(offsets, GROUP_BYTES):
+        part = batch.slice(first, last - first)
+        ids = [np.append(x, np.int32(end)) for x in coder.encode([x.as_py() or b"" for x in part.column(1).cast(pa.binary())])]
+        sizes = np.array([len(x) for x in ids])
+        tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(np.concatenate(ids)))
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), tokens], ["doc_id", "n_tokens", "tokens"])
+
+
 def write_tokens(docs: DataFrame, path: str, content: str, end: int) -> None:
     """Tokenize ``docs`` and write doc_id, n_tokens and tokens to new files at ``path``.
 
@@ -111,12 +130,7 @@ def write_tokens(docs: DataFrame, path: str, content: str, end: int) -> None:
     def encode(batches):
         coder = word_tokens(content)
         for batch in batches:
-            for a in range(0, len(batch), 1000):
-                part = batch.slice(a, 1000)
-                ids = [np.append(x, np.int32(end)) for x in coder.encode([x.as_py() or b"" for x in part.column(1).cast(pa.binary())])]
-                sizes = np.array([len(x) for x in ids])
-                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), tokens], ["doc_id", "n_tokens", "tokens"])
+            yield from encoded_rows(coder, batch, end)
 
     ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, tokens array<int>").write.options(**FORMAT).mode("errorifexists").parquet(path)

@@ -120,3 +120,24 @@ def test_byte_pairs_take_a_few_megabytes_at_once():
     coder = Coder()
     assert sum(last - first for first, last, _ in encoded_pieces(coder, pa.array(["a" * 100_000] * 100))) == 100
     assert coder.most <= 4 << 20
+
+
+def test_token_files_take_a_few_megabytes_at_once():
+    from concordia.llm.token_files import encoded_rows
+
+    coder = Coder()
+    rows = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(["a" * 100_000] * 100)], ["doc_id", "text"])
+    assert sum(len(x) for x in encoded_rows(coder, rows, 2)) == 100
+    assert coder.most <= 2 << 20
+
+
+def test_words_with_control_characters_equal_the_library():
+    from tokenizers import Tokenizer
+
+    from concordia.llm.byte_pairs import tokenizer_file
+    from concordia.llm.token_files import WordTokens
+
+    content = tokenizer_file("word_bpe_49k.json")
+    library, words = Tokenizer.from_str(content), WordTokens(content)
+    for texts in (["plain words"], ["a \x01 b\x01c \x01\x01 d", "plain again"], ["\x02 .\x01", "-- x"]):
+        assert [x.tolist() for x in words.encode([t.encode() for t in texts])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
