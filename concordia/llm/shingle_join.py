@@ -30,8 +30,10 @@ SLOTS = 1 << 20
 GROUP = 100_000
 #: Fragments into which the global order is cut.
 FRAGMENTS = 4
-#: 64-bit words of each set's parity bitmap.
+#: 64-bit words of the smallest parity bitmaps; larger sets have twice as many until there is a bit for each shingle.
 PARITY = 8
+#: Bytes of text whose words are hashed at once.
+PIECE = 1 << 18
 #: Words of the filter that holds back documents without a candidate partner: 1 MB.
 BLOCKS = 1 << 17
 
@@ -39,7 +41,7 @@ BLOCKS = 1 << 17
 def document_sets(column: pa.Array, width: int):
     """Yield each text's row number and its distinct shingle hashes in ascending order; A-Z are read as a-z."""
     data, offsets = text_bytes(column)
-    for first, last in pieces(offsets):
+    for first, last in pieces(offsets, PIECE):
         raw, bounds = LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
         starts, ends, counts = word_spans(raw, bounds)
         runs, sizes = shingles(span_hashes(rolling_sums(raw), starts, ends), counts, width)
@@ -57,10 +59,21 @@ def _label(found: np.ndarray) -> np.uint64:
 
 def _parity(found: np.ndarray) -> np.ndarray:
     """A bitmap in which each shingle turns one bit over: two sets differ in at least as many shingles as their bitmaps in bits."""
-    odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * PARITY), minlength=64 * PARITY) % 2
+    size = 64 * PARITY
+    while size < len(found):
+        size *= 2
+    odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % size, minlength=size) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _may_be_similar(percent: int) -> str:
+    """Whether the parity bitmaps of x and y differ in few enough bits; one twice as long is folded first, and longer ones are not compared."""
+    short, long = "if(size(x.parity) <= size(y.parity), x.parity, y.parity)", "if(size(x.parity) <= size(y.parity), y.parity, x.parity)"
+    folded = f"zip_with(slice({long}, 1, size({short})), slice({long}, size({short}) + 1, size({short})), (p, q) -> p ^ coalesce(q, 0L))"
+    differ = f"aggregate(zip_with({short}, {folded}, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"
+    return f"size({long}) > 2 * size({short}) or {100 + percent} * {differ} <= {100 - percent} * (x.n + y.n)"
+
+
 @dataclass(frozen=True)
 class Order:
     """A global order of shingles, rarest first: by slot count in a fixed-size sketch, then by hash."""
@@ -100,7 +113,7 @@ def shingle_order(docs: DataFrame, width: int, fragments: int = FRAGMENTS) -> Or
         if left == 1:
             break
     counts = np.zeros((16, block), np.int32)
-    for row in parts.collect():
+    for row in stored(parts).collect():
         counts[row["block"]] = np.frombuffer(row["counts"], np.int32)
     counts = counts.ravel()
     ordered = np.sort(counts).astype(np.int64)
@@ -114,12 +127,11 @@ def _set_labels(docs: DataFrame, width: int) -> DataFrame:
 
     def label(batches):
         for batch in batches:
-            n, labels, parity = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), np.zeros((len(batch), PARITY), np.int64)
+            n, labels, parity = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), []
             for k, found in document_sets(batch.column(1), width):
                 n[k], labels[k] = len(found), _label(found) if len(found) else 0
-                parity[k] = _parity(found)
-            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * PARITY), pa.array(parity.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(labels.view(np.int64), mask=n == 0), bits], ["doc_id", "n_shingles", "label", "parity"])
+                parity.append(_parity(found))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(labels.view(np.int64), mask=n == 0), pa.array(parity, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "label", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(label, f"doc_id {kind}, n_shingles bigint, label bigint, parity array<bigint>")
@@ -153,9 +165,9 @@ def _rare_shingles(docs: DataFrame, order: Order, width: int, percent: int) -> D
     return docs.select("text").mapInArrow(choose, "shingle bigint, label bigint, n int, room int, parts int, part int")
 
 
-def _can_link(percent: int) -> str:
+def _can_link(percent: int, a: str = "a.", b: str = "b.") -> str:
     """Two sets whose first common shingle is this one can still share enough."""
-    return f"{100 + percent} * least(a.room, b.room) >= {percent} * (a.n + b.n)"
+    return f"{100 + percent} * least({a}room, {b}room) >= {percent} * ({a}n + {b}n)"
 
 
 def _similar(docs: DataFrame, labels: DataFrame, pairs: DataFrame, order: Order, width: int, percent: int) -> DataFrame:
@@ -165,10 +177,9 @@ def _similar(docs: DataFrame, labels: DataFrame, pairs: DataFrame, order: Order,
     before any set is fetched.
     """
     sets = labels.where("label is not null").groupBy("label").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
-    differ = " + ".join(f"bit_count(x.parity[{k}] ^ y.parity[{k}])" for k in range(PARITY))
     pairs = stored(
         pairs.join(sets.alias("x"), F.expr("a = x.label")).join(sets.alias("y"), F.expr("b = y.label"))
-        .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)").select("a", "b")
+        .where(_may_be_similar(percent)).select("a", "b")
     )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("label")).distinct()
     chosen = stored(labels.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("doc_id")).join(wanted, "label", "left_semi").select("doc_id"))
@@ -217,7 +228,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         _rare_shingles(docs, order, width, percent)
         .withColumn("size", F.count("*").over(group))
         .withColumn("hub", F.max(F.struct((F.col("room") / F.col("n")).alias("share"), "label", "n", "room")).over(group))
-        .where("size > 1 or parts > 1").drop("size")
+        .withColumn("crowded", F.expr("size > 2 or parts > 1"))
+        .where(f"crowded or size = 2 and label <> hub.label and {_can_link(percent, '', 'hub.')}").drop("size")
     )
     hubs = rare.where("parts > 1").groupBy("shingle").agg(F.max("hub").alias("b")).join(rare.where("parts > 1").select("shingle", F.col("hub").alias("a")).distinct(), "shingle").select("a", "b")
     to_hub = rare.select(F.struct("label", "n", "room").alias("a"), F.col("hub").alias("b")).unionAll(hubs.select(F.struct("a.label", "a.n", "a.room").alias("a"), "b"))
@@ -226,7 +238,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     links = stored(_similar(docs, labels, first, order, width, percent))
 
     known = components(links)
-    placed = rare.join(known.withColumnRenamed("node", "label"), "label", "left").select("shingle", "n", "room", "label", F.coalesce("component", "label").alias("component"))
+    placed = rare.where("crowded").join(known.withColumnRenamed("node", "label"), "label", "left").select("shingle", "n", "room", "label", F.coalesce("component", "label").alias("component"))
     open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
     placed = stored(placed.join(open_, "shingle", "left_semi"))
     rest = (

@@ -67,6 +67,14 @@ def test_near_duplicates_without_ids_and_with_repeated_rows(spark):
     assert found == {(None, None): 1, (3, 2): 2, (2, 2): 1, (9, 9): 1}
 
 
+def test_bitmaps_tell_large_sets_apart(spark):
+    found = np.sort(np.random.default_rng(1).integers(0, 2**64, 9000, dtype=np.uint64))
+    pairs = {"apart": (found[::2], found[1::2]), "alike": (found[:4000], found[300:4300]), "longer": (found[:4000], found[:4800]), "equal": (found, found)}
+    rows = [(k, *((len(x), shingle_join._parity(x).tolist()) for x in pair)) for k, pair in pairs.items()]
+    table = spark.createDataFrame(rows, "name string, x struct<n int, parity array<bigint>>, y struct<n int, parity array<bigint>>")
+    assert {r.name for r in table.where(shingle_join._may_be_similar(75)).collect()} == {"alike", "longer", "equal"}
+
+
 def test_repeated_strings_match_a_plain_search(docs, empty):
     seen, expected = {}, {}
     for doc, text in enumerate(TEXTS, 1):
