@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from concordia.plans import indicator_jobs, publishing, stored_output
 from concordia.plans.publishing import DuplicateKeyError, csv_sink, read_csv_table, replace_keyed_table
+from concordia.session import materialize
 
 SCHEMA = "country_name string, iso_alpha2 string, iso_alpha3 string, gdp double, population double, year bigint, life_expectancy double"
 ROWS = [("", None, None, 1.5, None, None, None), ("A,B", "AB", "ABC", None, 2.0, 2020, 70.1), ("C", "CC", "CCC", 3.0, 4.0, 1999, 81.0)]
@@ -99,6 +100,19 @@ def test_reports_are_compressed(spark, scratch):
     assert 2 * sum(os.path.getsize(os.path.join(out, f)) for f in os.listdir(out)) < sum(len(r["value"]) for r in spark.read.text(out).collect())
 
 
+def test_stored_steps_leave_no_shuffle_files(spark, scratch):
+    def files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {name for top in folders for _, _, names in os.walk(top) for name in names if name.startswith("shuffle_")}
+
+    before = files()
+    counts = materialize(spark.range(2000).groupBy((F.col("id") % 700).alias("k")).count())
+    assert not files() - before
+    assert publishing.write_counted(counts.groupBy("count").agg(F.max("k")), os.path.join(scratch, "log")) == 2
+    assert not files() - before
+    assert counts.count() == 700
+
+
 def test_profile_by_country(spark, clean_folder):
     rows = {(r["source_dataset"], r["country_name"], r["column_name"]): tuple(r)[3:] for r in indicator_jobs.profile_columns_by_key(spark, clean_folder).collect()}
     assert rows["econ_export", "CHAD", "country_label"] == (2, 0, 0.0, 2)
