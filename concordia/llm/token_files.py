@@ -59,6 +59,9 @@ class WordTokens:
         self.special = {k: x.content.encode() for k, x in self.library.get_added_tokens_decoder().items()}
         parting = self.library.encode(_PART, add_special_tokens=False).ids
         self.parting = parting[0] if len(parting) == 1 else None
+        vocabulary, suffix = self.library.get_vocab(), getattr(self.library.model, "end_of_word_suffix", None)
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[k for token, k in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -69,13 +72,41 @@ class WordTokens:
     def _is_special(self, text: bytes) -> bool:
         return any(x in text for x in self.special.values())
 
-    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _fresh_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids in one array, and the number of ids of each word.
 
-        The library takes many words in one call, with a control character
-        between them that is a token of its own. Where the words hold that
-        character or special tokens themselves, each goes alone.
+        Words of letters only, and those with one full stop or comma after the
+        letters, are known to end at a certain token, so they go to the library
+        with nothing but spaces between them.
         """
+        groups: dict[str, list[int]] = {"": [], ".": [], ",": [], "other": []}
+        for k, word in enumerate(b" ".join(words).decode().split(" ")):
+            groups["" if word.isalpha() else word[-1] if word[-1] in ".," and word[:-1].isalpha() else "other"].append(k)
+        values, sizes, order = [], [], []
+        for mark, places in groups.items():
+            for a in range(0, len(places), 100):
+                some = places[a : a + 100]
+                ids, n = self._ids([words[k] for k in some], mark)
+                values.append(ids)
+                sizes.append(n)
+                order += some
+        bounds, place = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), np.zeros(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        return spread(np.concatenate(values), bounds, place), np.diff(bounds)[place]
+
+    def _ids(self, words: list[bytes], mark: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that all end in ``mark``, or in a letter if it is empty.
+
+        Other words go to the library with a control character between them
+        that is a token of its own. Where the words hold that character or
+        special tokens themselves, each goes alone.
+        """
+        if mark != "other":
+            ids = np.array(self.library.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.int32)
+            last = self.library.encode(mark, add_special_tokens=False).ids if mark else []
+            ends = np.flatnonzero(ids == last[0] if len(last) == 1 else self.closing[ids])
+            if len(ends) == len(words) and ends[-1] == len(ids) - 1:
+                return ids, np.diff(ends, prepend=-1)
         text = f" {_PART} ".encode().join([*words, b""])
         if self.parting is not None and text.count(_PART.encode()) == len(words) and not self._is_special(text):
             ids = np.array(self.library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.int32)
@@ -94,10 +125,10 @@ class WordTokens:
         before = len(self.known)
         rows = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
         fresh = list(islice(reversed(self.known), len(self.known) - before))[::-1]
-        found = [self._ids(fresh[a : a + 1000]) for a in range(0, len(fresh), 1000)]
-        if found:
-            self.values = np.concatenate([self.values, *(ids for ids, _ in found)])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([sizes for _, sizes in found]))])
+        if fresh:
+            ids, sizes = self._fresh_ids(fresh)
+            self.values = np.concatenate([self.values, ids])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
         return [spread(self.values, self.bounds, x) for x in rows]
 
 

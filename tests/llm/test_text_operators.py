@@ -243,6 +243,41 @@ def test_scores_are_probabilities_of_a_plain_suffix_tree(spark):
         assert r.score == pytest.approx(sum(np.log10(chance(line[:k], line[k])) for k in range(1, len(line))))
 
 
+def test_scores_do_not_depend_on_how_the_work_is_dealt(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    phrases = ["a b c d e", "x b c a", "c d a b c d x", "b b b", "e a"]
+    texts = [" ".join(rng.choice(phrases, rng.integers(0, 12))) for _ in range(150)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for name, value in (("GROUP_BYTES", 500), ("COMMON", 40)):
+        monkeypatch.setattr(suffix_scores, name, value)
+    chance, _, _ = plain_suffix_tree(texts[:120])
+    found = suffix_scores.score_texts(rows, rows["doc_id"] < 120).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        line = ["<start>", *texts[r.doc_id].split(), None]
+        assert r.score == pytest.approx(sum(np.log10(chance(line[:k], line[k])) for k in range(1, len(line))))
+
+
+def test_words_of_letters_are_encoded_without_parting_characters():
+    content = byte_pairs.tokenizer_file("word_bpe_49k.json")
+    coder, library = token_files.WordTokens(content), Tokenizer.from_str(content)
+    text = "plain words, \u0130stanbul \u0130. don't it's . , x. x.. a.b 's \ufb01. \u0149, \u4e2d\u6587. \x01 \x01. end"
+    assert coder.encode([text.encode()])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    calls = []
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    coder.library = Counted()
+    coder.encode([b"several unseen words. here, too"])
+    assert calls and not any("\x01" in x for x in calls)
+
+
 def test_licences(spark, empty):
     mit = "The MIT License.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
     rows = [(1, mit), (2, "text\nLicensed under the Apache License, Version 2.0.\nmore"), (3, "The MIT License."), (4, None), (5, "no licence here")]
