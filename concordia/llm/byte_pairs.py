@@ -26,7 +26,7 @@ from .words import pieces, text_bytes
 #: How byte-level tokenizers split a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Bytes of text whose pieces share one index.
-BATCH = 4 << 20
+BATCH = 1 << 20
 _NONE = np.int32(2**31 - 1)
 
 
