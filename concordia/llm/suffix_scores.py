@@ -34,9 +34,9 @@ LEAST_COUNT = 8
 #: Divergence, in nats, of what follows a context from what follows the next shorter one that makes it worth keeping.
 LEAST_DIVERGENCE = 0.01
 #: Bytes of text that are counted and looked up together, and parts whose strings one task adds up.
-GROUP_BYTES = 8 << 20
-PARTS_ADDED = 4
-#: Groups of parts that take their turn in each step, so that only one group's rows are in shuffle files at a time.
+GROUP_BYTES = 6 << 20
+PARTS_ADDED = 3
+#: Groups of parts, or of shares, that take their turn in each step, so that only one group's rows are in shuffle files at a time.
 TURNS = 3
 #: Occurrences from which a context's next words are added up in several places, so that no task gets all of them.
 COMMON = 1 << 20
@@ -134,15 +134,15 @@ def _cuts(keys: np.ndarray, shares: int) -> list[tuple[int, int, int]]:
     return [(share, a, b) for share, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that fill a part."""
+def _gathered(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``least`` bytes or more, except for the last."""
     waiting, size = [], 0
     for batch in batches:
-        if waiting and size + batch.nbytes > GROUP_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
         waiting.append(batch)
         size += batch.nbytes
+        if size >= least:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
 
@@ -152,9 +152,9 @@ def _in_parts(shares: int):
 
     def split(batches):
         number = count(TaskContext.get().partitionId() << 32)
-        for batch in _gathered(batches):
+        for batch in _gathered(batches, GROUP_BYTES):
             _, offsets = text_bytes(batch.column(2))
-            for first, last in pieces(offsets, GROUP_BYTES):
+            for first, last in pieces(offsets, 2 * GROUP_BYTES):
                 texts, part = batch.slice(first, last - first), next(number)
                 train = texts.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
                 own, counts = _symbols(texts.column(2))
@@ -363,18 +363,19 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         """What parts keep of a level, and what they are told."""
         with ExitStack() as tables:
             sent = reduce(DataFrame.unionAll, [tables.enter_context(for_a_while(x, **SMALL)) for x in sending])
-            added = stored(sent.where("kind >= 0").select(*_ROWS.names).groupBy("kind").applyInArrow(add, ROWS), **SMALL)
+            shared = in_turns(sent.where("kind >= 0").select(*_ROWS.names), F.col("kind"))
+            added = reduce(DataFrame.unionAll, [stored(x.groupBy("kind").applyInArrow(add, ROWS), **SMALL) for x in shared])
             return stored(sent.where("kind < 0"), **SMALL), added
 
-    def in_turns(rows: DataFrame) -> list[DataFrame]:
-        return [rows.where(F.pmod(F.hash("_part"), F.lit(turns)) == k) for k in range(turns)]
+    def in_turns(rows: DataFrame, key: Column) -> list[DataFrame]:
+        return [rows.where(F.pmod(key, F.lit(turns)) == k) for k in range(turns)]
 
     own, added = exchanged([rows.mapInArrow(_in_parts(shares), f"{ROWS}, ids array<{identity}>")], _number_words(shares))
     tokens, different, once = np.sum([np.zeros(3, np.int64), *(x.reshape(-1, 3).sum(axis=0) for x in _sums(added))], axis=0).tolist()
     ids, told, depth = own.where(F.col("kind") == _TEXTS), own.drop("ids").unionAll(added.where(F.col("_part") != _NOBODY)), 1
     while True:
         # A part needs its words and the two levels before.
-        near = in_turns(told.where((F.col("level") >= depth - 2) | (F.col("level") == 0)))
+        near = in_turns(told.where((F.col("level") >= depth - 2) | (F.col("level") == 0)), F.hash("_part"))
         own, added = exchanged([x.groupBy("_part").applyInArrow(_count(depth, shares, max(tokens, 1), common), ROWS) for x in near], _judge)
         kept, *split = _sums(added) or [np.zeros(0, np.int64)] * 5
         common.levels[depth] = _judge_common(*split)
@@ -394,7 +395,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = f"doc_id {identity}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    pairs = zip(in_turns(ids.select("_part", "ids")), in_turns(told), strict=True)
+    pairs = zip(in_turns(ids.select("_part", "ids"), F.hash("_part")), in_turns(told, F.hash("_part")), strict=True)
     return reduce(DataFrame.unionAll, [stored(x.groupBy("_part").cogroup(y.groupBy("_part")).applyInArrow(score, schema)) for x, y in pairs])
 
 
